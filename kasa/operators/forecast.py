@@ -47,6 +47,11 @@ class ForestSettings:
     max_bins: int = 32
     # Node statistics per training pass; more memory means fewer passes over the data.
     max_memory_mb: int = 1024
+    # Keep each row's current node between passes instead of recomputing it.
+    cache_node_ids: bool = True
+    # Partitions of one series' training rows (range-partitioned by date, so
+    # the layout, and with it the seeded bootstrap, is reproducible).
+    series_partitions: int = 4
 
 
 def forest(settings: ForestSettings = ForestSettings(), max_bins: int | None = None) -> RandomForestRegressor:
@@ -61,6 +66,7 @@ def forest(settings: ForestSettings = ForestSettings(), max_bins: int | None = N
         featureSubsetStrategy=settings.feature_subset,
         maxBins=max_bins or settings.max_bins,
         maxMemoryInMB=settings.max_memory_mb,
+        cacheNodeIds=settings.cache_node_ids,
         bootstrap=True,
     )
 
@@ -73,15 +79,15 @@ def model_rows(features: DataFrame, inputs: Sequence[str] = FEATURES) -> DataFra
     return assembled
 
 
-def _single_series_layout(rows: DataFrame) -> DataFrame:
+def _single_series_layout(rows: DataFrame, partitions: int) -> DataFrame:
     # A fixed layout makes the seeded forest reproducible; one series has one
-    # row per day, so a single partition is bounded by the calendar.
-    return rows.repartition(1).sortWithinPartitions("Date")
+    # row per day, so its size is bounded by the calendar.
+    return rows.repartitionByRange(partitions, "Date").sortWithinPartitions("Date")
 
 
 def fit_forest(rows: DataFrame, settings: ForestSettings = ForestSettings()) -> RandomForestRegressionModel:
     """Fit the forest on one series' model rows."""
-    return forest(settings).fit(_single_series_layout(rows))
+    return forest(settings).fit(_single_series_layout(rows, settings.series_partitions))
 
 
 def forest_holdout(

@@ -9,16 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 from kasa.operators import forecast as fc
 from kasa.operators.series import daily_revenue, feature_table
 from kasa.plans.loading import cleaned_sales_lines
+from kasa.session import new_location
+from kasa.sources.storage import read_stored, replace_table
 from kasa.sources.tables import read_sales_archive
 
 log = logging.getLogger(__name__)
 
 
-def report_metrics(run: fc.ForecastRun) -> None:
-    """Log the holdout MAE and R² (a one-row result)."""
-    row = run.metrics.first()
+def publish_forecast(spark: SparkSession, run: fc.ForecastRun, name: str = "forecast") -> str:
+    """Write the run's holdout metrics, forecast and timeline as tables; return their folder.
+
+    The cached feature table and holdout are released afterwards.
+    """
+    location = new_location(spark, name)
+    try:
+        replace_table(run.metrics, f"{location}/holdout_metrics")
+        replace_table(run.forecast, f"{location}/forecast")
+        replace_table(run.timeline, f"{location}/timeline")
+    finally:
+        run.holdout.unpersist()
+        run.features.unpersist()
+    row = read_stored(spark, f"{location}/holdout_metrics").first()
     if row is not None:
         log.info("holdout MAE %.2f, R2 %.4f", row["MAE"], row["R2"])
+    return location
 
 
 def _sales_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,16 +50,14 @@ def forest_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The forecasting command over the stored sales table: seven-day forecast."""
-    run = fc.run_forecast(read_sales_archive(spark, folder))
-    report_metrics(run)
-    return run.forecast
+    location = publish_forecast(spark, fc.run_forecast(read_sales_archive(spark, folder)))
+    return read_stored(spark, f"{location}/forecast")
 
 
 def forecast_after_load(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast straight from freshly cleaned raw receipt lines."""
-    run = fc.run_forecast(cleaned_sales_lines(spark, folder))
-    report_metrics(run)
-    return run.forecast
+    location = publish_forecast(spark, fc.run_forecast(cleaned_sales_lines(spark, folder)))
+    return read_stored(spark, f"{location}/forecast")
 
 
 def category_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kasa.operators import quality, reports
+from kasa.schema import MONEY_SUM
 from kasa.sources.tables import read_sales_archive
 
 
@@ -49,8 +51,13 @@ def approx_customer_invoice_counts(spark: SparkSession, folder: str) -> DataFram
 
 
 def gender_report_sql(spark: SparkSession, folder: str) -> DataFrame:
-    """The gender report sent as SQL text to the stored table (visible as ``sales``)."""
-    return reports.run_sales_sql(spark, _sales(spark, folder), reports.GENDER_REPORT_SQL)
+    """The gender report sent as SQL text to the stored table (visible as ``sales``).
+
+    Spark types ROUND(SUM(decimal(18,2)), 2) as decimal(29,2); the total is
+    cast back to the money-sum type every report uses.
+    """
+    result = reports.run_sales_sql(spark, _sales(spark, folder), reports.GENDER_REPORT_SQL)
+    return result.withColumn("TotalRevenue", F.col("TotalRevenue").cast(MONEY_SUM))
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

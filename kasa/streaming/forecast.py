@@ -6,8 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from kasa.operators.forecast import ForestSettings, run_forecast_from_daily
 from kasa.sources.storage import append_batch, read_stored, replace_table
@@ -16,11 +16,18 @@ from kasa.streaming.receipts import daily_revenue_totals
 log = logging.getLogger(__name__)
 
 
+FORECAST_SCHEMA = T.StructType(
+    [
+        T.StructField("as_of", T.DateType()),
+        T.StructField("Date", T.DateType()),
+        T.StructField("Predicted_Revenue_TL", T.DoubleType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
 def _last_refresh(spark, forecast_table: str):
-    try:
-        row = read_stored(spark, forecast_table).agg(F.max("as_of").alias("as_of")).first()
-    except AnalysisException:
-        return None
+    row = spark.read.schema(FORECAST_SCHEMA).parquet(forecast_table).agg(F.max("as_of").alias("as_of")).first()
     return row["as_of"] if row else None
 
 
@@ -44,6 +51,9 @@ def refresh_forecasts(
     the next refresh.
     """
     totals = daily_revenue_totals(raw)
+    # Create the forecast table up front (empty, appended to), so every batch can read it.
+    spark = raw.sparkSession
+    spark.createDataFrame([], FORECAST_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(forecast_table)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -60,6 +70,8 @@ def refresh_forecasts(
         run = run_forecast_from_daily(complete, settings, horizon)
         forecast = run.forecast.select(F.lit(last_complete).alias("as_of"), "Date", "Predicted_Revenue_TL")
         append_batch(forecast, forecast_table, batch_id)
+        run.features.unpersist()
+        run.holdout.unpersist()
         log.info("forecast refreshed as of %s", last_complete)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(on_batch)

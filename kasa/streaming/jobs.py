@@ -14,7 +14,7 @@ from kasa.plans.loading import CLEAN_LINES_SQL
 from kasa.session import new_location
 from kasa.sources.storage import read_stored
 from kasa.streaming import receipts
-from kasa.streaming.forecast import refresh_forecasts
+from kasa.streaming.forecast import FORECAST_SCHEMA, refresh_forecasts
 from kasa.streaming.workbooks import ingest_workbook_stream, landing_file_stream
 
 RECEIPT_FILES = "receipt_lines*.parquet"
@@ -84,7 +84,7 @@ def stream_forecast_refresh(spark: SparkSession, folder: str) -> DataFrame:
     receipts.run_to_end(
         lambda: refresh_forecasts(_lines(spark, folder), f"{run}/daily", forecasts, f"{run}/checkpoint")
     )
-    return read_stored(spark, forecasts).drop("batch_id")
+    return spark.read.schema(FORECAST_SCHEMA).parquet(forecasts).drop("batch_id")
 
 
 # Reference SQL (DuckDB, tables as views under their names): the final state
