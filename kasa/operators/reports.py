@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from kasa.functions.text import case_accent_insensitive
 from kasa.schema import MONEY_SUM, MONEY_SUM_OF_SUMS
 
-# Relative standard deviation asked of the HyperLogLog++ sketches in the
-# approximate reports; estimates stay well inside 5% of the exact counts.
-APPROX_RSD = 0.01
+# log2 of the register count of the HLL sketches in the approximate reports.
+# Small groups stay in the sketch's exact list/set modes; large ones get a
+# relative standard error of about 1.04 / 2**8 = 0.4%, far inside 5%.
+SKETCH_LG_K = 16
 
 REPORT_ORDER_SQL = "TotalRevenue DESC, {key} ASC NULLS LAST"
 
@@ -35,9 +36,12 @@ def _quantity() -> Column:
 
 
 def _invoices(approximate: bool = False) -> Column:
-    count = (
-        F.approx_count_distinct("InvoiceNo", APPROX_RSD) if approximate else F.count_distinct("InvoiceNo")
-    )
+    if approximate:
+        count = F.coalesce(
+            F.hll_sketch_estimate(F.hll_sketch_agg("InvoiceNo", SKETCH_LG_K)), F.lit(0)
+        )
+    else:
+        count = F.count_distinct("InvoiceNo")
     return count.cast("bigint").alias("InvoiceCount")
 
 
@@ -77,9 +81,10 @@ def revenue_by_gender(sales: DataFrame) -> DataFrame:
 
 
 def approx_revenue_by_gender(sales: DataFrame) -> DataFrame:
-    """As :func:`revenue_by_gender`, with receipt counts estimated by HyperLogLog++.
+    """As :func:`revenue_by_gender`, with receipt counts estimated by HLL sketches.
 
-    The sketch merges map-side, so no (group, receipt) shuffle is needed.
+    Sketches merge map-side, so no (group, receipt) shuffle is needed: one
+    sketch per group and partition crosses the network.
     """
     return gender_totals(sales, approximate=True).orderBy(*report_order("Gender"))
 
