@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pyspark.sql import types as T
+
 from kasa.schema import BINARY_FILE_SCHEMA
+
+# The binary-file source's own schema (its modification time is a zoned timestamp).
+LANDING_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
 from kasa.sources import workbooks as wb
 from kasa.sources.storage import append_batch
 
@@ -27,7 +39,7 @@ def landing_file_stream(
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.parquet(folder)
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+    reader = spark.readStream.format("binaryFile").schema(LANDING_FILE_SCHEMA).option("pathGlobFilter", "*.xlsx")
     reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
