@@ -181,20 +181,20 @@ def run_forecast_from_daily(
 
 
 def category_forecast(
-    sales: DataFrame,
+    features: DataFrame,
     settings: ForestSettings = ForestSettings(),
     horizon: int = 7,
     key: str = "Category",
 ) -> DataFrame:
-    """A forecast for every category, each from its own daily series and features.
-
-    One pooled forest learns all categories at once, with the category as an
-    added categorical input: the features (rolling mean, day index) are still
-    computed within each category's own series, and the training rows stay
-    distributed instead of one small fit per category.
+    """A forecast for every category from the per-category feature table.
+
+    ``features`` is :func:`kasa.operators.series.feature_table` keyed by
+    ``key`` (each category's own series, windows and day index); cache it, as
+    the indexer, the fit and the horizon all read it.  One pooled forest
+    learns all categories at once with the category as an added categorical
+    input, so the training rows stay distributed instead of one small fit per
+    category.
     """
-    daily = daily_revenue(sales.select(key, "InvoiceDate", "Revenue"), keys=[key])
-    features = feature_table(daily, keys=[key]).cache()
     indexer = StringIndexer(
         inputCol=key, outputCol="_key_index", handleInvalid="keep", stringOrderType="alphabetAsc"
     ).fit(features)
@@ -207,6 +207,12 @@ def category_forecast(
     return finish_forecast(predictions, keys=[key])
 
 
+def category_features(sales: DataFrame, key: str = "Category") -> DataFrame:
+    """The per-category feature table of sales lines (key, InvoiceDate, Revenue)."""
+    daily = daily_revenue(sales.select(key, "InvoiceDate", "Revenue"), keys=[key])
+    return feature_table(daily, keys=[key])
+
+
 def forecast_backtest(
     features: DataFrame,
     settings: ForestSettings = ForestSettings(),
@@ -220,9 +226,9 @@ def forecast_backtest(
     Cutoff i trains on the rows before index n - horizon - step * i and
     forecasts the following calendar days exactly as the forecast does
     (frozen rolling mean, continued index).  Fits are independent, so they run
-    as concurrent Spark jobs.  Output: origin_date (last training day), Date,
-    horizon_day, Revenue (actual, null on a day without sales), Prediction,
-    abs_error.
+    as concurrent Spark jobs; cache ``features``, which every fit reads.
+    Output: origin_date (last training day), Date, horizon_day, Revenue
+    (actual, null on a day without sales), Prediction, abs_error.
     """
     if origins < 1 or horizon < 1 or step < 1:
         raise ValueError("origins, horizon and step must be positive")

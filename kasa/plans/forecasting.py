@@ -60,10 +60,23 @@ def forecast_after_load(spark: SparkSession, folder: str) -> DataFrame:
     return read_stored(spark, f"{location}/forecast")
 
 
+def _published(spark: SparkSession, name: str, result: DataFrame, cached: DataFrame) -> DataFrame:
+    """Write ``result`` to a fresh table, release ``cached`` and return the table."""
+    location = new_location(spark, name)
+    try:
+        replace_table(result, location)
+    finally:
+        cached.unpersist()
+    return read_stored(spark, location)
+
+
 def category_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return fc.category_forecast(read_sales_archive(spark, folder))
+    """Seven-day forecast for every category of the stored sales table."""
+    features = fc.category_features(read_sales_archive(spark, folder)).cache()
+    return _published(spark, "category_forecast", fc.category_forecast(features), features)
 
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling-origin backtest of the forest over the stored sales table."""
     features = _sales_features(spark, folder).cache()
-    return fc.forecast_backtest(features)
+    return _published(spark, "forecast_backtest", fc.forecast_backtest(features), features)

@@ -136,7 +136,7 @@ def build_sales_database(spark: SparkSession, folder: str, show: bool = False) -
     load_sales(read_receipt_lines(spark, folder), location)
     reports = sales_reports(read_stored(spark, location))
     if show:
-        reports.show(truncate=False)
+        reports.show(n=1000, truncate=False)
     return reports
 
 

@@ -63,7 +63,7 @@ def test_category_forecast_has_seven_days_per_category(spark):
         ],
         "Category string, InvoiceDate timestamp_ntz, Revenue decimal(18,2)",
     )
-    result = fc.category_forecast(sales)
+    result = fc.category_forecast(fc.category_features(sales).cache())
     counts = {r["Category"]: r["count"] for r in result.groupBy("Category").count().collect()}
     assert counts == {"Denim": 7, "Penye": 7, None: 7}
     assert result.where(F.col("Predicted_Revenue_TL") < 0).count() == 0
