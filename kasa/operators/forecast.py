@@ -90,6 +90,18 @@ def fit_forest(rows: DataFrame, settings: ForestSettings = ForestSettings()) ->
     return forest(settings).fit(_single_series_layout(rows, settings.series_partitions))
 
 
+def _holdout_rows(features: DataFrame, test_fraction: float) -> DataFrame:
+    return model_rows(chronological_split(features, test_fraction))
+
+
+def _predict_holdout(model: RandomForestRegressionModel, rows: DataFrame) -> DataFrame:
+    return model.transform(rows.where(F.col("Split") == "test")).select(
+        "Date",
+        F.col("label").alias("Revenue"),
+        F.col("prediction").cast("double").alias("Prediction"),
+    )
+
+
 def forest_holdout(
     features: DataFrame, settings: ForestSettings = ForestSettings(), test_fraction: float = 0.2
 ) -> DataFrame:
@@ -98,13 +110,9 @@ def forest_holdout(
     Output: Date, Revenue (the label as double), Prediction (the mean of the
     trees, neither floored nor rounded).
     """
-    rows = model_rows(chronological_split(features, test_fraction))
+    rows = _holdout_rows(features, test_fraction)
     model = fit_forest(rows.where(F.col("Split") == "train"), settings)
-    return model.transform(rows.where(F.col("Split") == "test")).select(
-        "Date",
-        F.col("label").alias("Revenue"),
-        F.col("prediction").cast("double").alias("Prediction"),
-    )
+    return _predict_holdout(model, rows)
 
 
 def holdout_metrics(holdout: DataFrame) -> DataFrame:
@@ -121,6 +129,14 @@ def finish_forecast(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFra
     )
 
 
+def _predict_future(
+    model: RandomForestRegressionModel, features: DataFrame, horizon: int
+) -> tuple[DataFrame, DataFrame]:
+    predictions = model.transform(model_rows(future_features(features, horizon)))
+    raw = predictions.select("Date", floor_at_zero("prediction").alias("Value"))
+    return finish_forecast(predictions), raw
+
+
 def forecast_from_features(
     features: DataFrame, settings: ForestSettings = ForestSettings(), horizon: int = 7
 ) -> tuple[DataFrame, DataFrame]:
@@ -130,9 +146,7 @@ def forecast_from_features(
     predictions floored but unrounded (Date, Value) for the timeline.
     """
     model = fit_forest(model_rows(features), settings)
-    predictions = model.transform(model_rows(future_features(features, horizon)))
-    raw = predictions.select("Date", floor_at_zero("prediction").alias("Value"))
-    return finish_forecast(predictions), raw
+    return _predict_future(model, features, horizon)
 
 
 @dataclass
@@ -173,9 +187,15 @@ def run_forecast_from_daily(
     it has one row per day.
     """
     features = feature_table(daily).cache()
-    holdout = forest_holdout(features, settings, test_fraction).cache()
+    rows = _holdout_rows(features, test_fraction)
+    # The scored model and the refit are independent: fit them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        scored = pool.submit(fit_forest, rows.where(F.col("Split") == "train"), settings)
+        refit = pool.submit(fit_forest, model_rows(features), settings)
+        scored_model, refit_model = scored.result(), refit.result()
+    holdout = _predict_holdout(scored_model, rows).cache()
     metrics = holdout_metrics(holdout)
-    forecast, raw = forecast_from_features(features, settings, horizon)
+    forecast, raw = _predict_future(refit_model, features, horizon)
     timeline = forecast_timeline(features.select("Date", "Revenue"), raw)
     return ForecastRun(features, holdout, metrics, forecast, timeline)
 
