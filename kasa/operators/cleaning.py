@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from kasa.functions.numeric import money
 from kasa.schema import (
-    EXTRA_COLUMNS,
     REQUIRED_RAW_COLUMNS,
     SALES_COLUMN_MAP,
     SALES_COLUMNS,
@@ -139,8 +138,3 @@ def receipt_rejects(raw: DataFrame) -> DataFrame:
     return raw.select(reason.alias("reason"), *[F.col(c) for c in raw.columns]).where(
         F.col("reason").isNotNull()
     )
-
-
-def sales_extras(df: DataFrame) -> list[str]:
-    """The pass-through columns present in ``df``."""
-    return [c for c in EXTRA_COLUMNS if c in df.columns]

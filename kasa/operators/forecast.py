@@ -72,8 +72,14 @@ def forest(settings: ForestSettings = ForestSettings(), max_bins: int | None = N
 
 
 def model_rows(features: DataFrame, inputs: Sequence[str] = FEATURES) -> DataFrame:
-    """Add the model's ``features`` vector and, where Revenue exists, the double ``label``."""
-    assembled = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(features)
+    """Add the model's ``features`` vector and, where Revenue exists, the double ``label``.
+
+    Rows missing an input or the label are dropped first (none are with the
+    default features; a leak-free rolling mean has none on the first day).
+    """
+    required = [*inputs, "Revenue"] if "Revenue" in features.columns else list(inputs)
+    complete = features.dropna(subset=required)
+    assembled = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(complete)
     if "Revenue" in features.columns:
         assembled = assembled.withColumn("label", F.col("Revenue").cast("double"))
     return assembled

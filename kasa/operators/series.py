@@ -13,7 +13,6 @@ rolling mean nor skips a day index.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -52,11 +51,6 @@ def daily_revenue(
     )
 
 
-def ordered_daily_revenue(sales: DataFrame) -> DataFrame:
-    """The single daily series, ordered by date for display."""
-    return daily_revenue(sales).orderBy("Date")
-
-
 def daily_revenue_filled(daily: DataFrame) -> DataFrame:
     """Every calendar day from the first to the last sale day; days without sales get 0.00.
 
@@ -248,9 +242,3 @@ def forecast_timeline(history: DataFrame, forecast: DataFrame, value_col: str =
     )
     boundary = F.max(F.when(F.col("Series") == "history", F.col("Date"))).over(Window.partitionBy())
     return past.unionByName(ahead).withColumn("Forecast_Start", boundary)
-
-
-def holdout_size(n: int, test_fraction: float = 0.2) -> int:
-    """ceil(test_fraction * n) in exact arithmetic, for callers that know n."""
-    fraction = Fraction(str(test_fraction))
-    return math.ceil(n * fraction)

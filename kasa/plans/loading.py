@@ -9,7 +9,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kasa.operators.cleaning import (
     clean_receipt_lines,
@@ -157,10 +156,6 @@ def full_history_top_categories(spark: SparkSession, folder: str, k: int = 5) ->
     return top_categories(_history_lines(spark, folder, ["Category", "Quantity", "Revenue"]), k)
 
 
-def extracted_sales(sales: DataFrame) -> DataFrame:
-    """The two columns the forecaster reads."""
-    return sales.select("InvoiceDate", F.col("Revenue"))
-
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
