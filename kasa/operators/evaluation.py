@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row: MAE and R² of ``prediction`` against ``label``.
+def regression_metrics(
+    df: DataFrame, label: str = "label", prediction: str = "prediction", keys: Sequence[str] = ()
+) -> DataFrame:
+    """MAE and R² of ``prediction`` against ``label``: one row, or one per key.
 
     R² = 1 - SSres / SStot about the holdout mean, so it can be negative.  With
     constant labels it is 1 for a perfect fit and 0 otherwise; with a single
@@ -15,7 +19,7 @@ def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "p
     """
     y = F.col(label).cast("double")
     p = F.col(prediction).cast("double")
-    stats = df.agg(
+    stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.abs(y - p)).alias("MAE"),
         F.sum((y - p) * (y - p)).alias("sse"),
@@ -27,4 +31,4 @@ def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "p
         .when(F.col("sst") == 0, F.when(F.col("sse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
         .otherwise(F.lit(1.0) - F.col("sse") / F.col("sst"))
     )
-    return stats.select(F.col("MAE").cast("double").alias("MAE"), r2.alias("R2"))
+    return stats.select(*keys, F.col("MAE").cast("double").alias("MAE"), r2.alias("R2"))

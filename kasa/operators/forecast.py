@@ -14,13 +14,14 @@ forest averages training labels, so forecasts stay inside the historical range.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kasa.functions.numeric import cents_half_even, floor_at_zero
@@ -45,7 +46,9 @@ class ForestSettings:
     # Every feature is considered at each split (MLlib's "auto" would take a third).
     feature_subset: str = "all"
     max_bins: int = 32
-    # Node statistics per training pass; more memory means fewer passes over the data.
+    # Upper bound of the node statistics each training task holds per pass;
+    # more memory means fewer passes.  The bound actually used is sized from
+    # the executors' heap and task slots (see node_stats_budget_mb).
     max_memory_mb: int = 1024
     # Keep each row's current node between passes instead of recomputing it.
     cache_node_ids: bool = True
@@ -54,8 +57,40 @@ class ForestSettings:
     series_partitions: int = 4
 
 
-def forest(settings: ForestSettings = ForestSettings(), max_bins: int | None = None) -> RandomForestRegressor:
+def _megabytes(size: str) -> float:
+    units = {"k": 1 / 1024, "m": 1.0, "g": 1024.0, "t": 1024.0 * 1024.0}
+    size = size.strip().lower().removesuffix("b")
+    if size and size[-1] in units:
+        return float(size[:-1]) * units[size[-1]]
+    return float(size) / (1024 * 1024)
+
+
+def node_stats_budget_mb(spark: SparkSession, settings: ForestSettings = ForestSettings()) -> int:
+    """Per-task node-statistics budget that fits the heap when every task slot trains at once.
+
+    MLlib gives each training task its own ``maxMemoryInMB`` of statistics, so
+    the budget is a quarter of the executor heap shared by the executor's task
+    slots (the driver's heap and all cores in local mode), capped by the
+    settings and at least 32 MB.
+    """
+    context = spark.sparkContext
+    conf = context.getConf()
+    if context.master.startswith("local"):
+        heap = _megabytes(conf.get("spark.driver.memory", "1g"))
+        slots = context.defaultParallelism
+    else:
+        heap = _megabytes(conf.get("spark.executor.memory", "1g"))
+        slots = max(1, int(conf.get("spark.executor.cores", "1")) // int(conf.get("spark.task.cpus", "1")))
+    return int(max(32, min(settings.max_memory_mb, heap / 4 / max(1, slots))))
+
+
+def forest(
+    settings: ForestSettings = ForestSettings(),
+    max_bins: int | None = None,
+    spark: SparkSession | None = None,
+) -> RandomForestRegressor:
     """The MLlib estimator for ``settings`` (bootstrap samples, variance impurity)."""
+    spark = spark or SparkSession.active()
     return RandomForestRegressor(
         featuresCol="features",
         labelCol="label",
@@ -65,7 +100,7 @@ def forest(settings: ForestSettings = ForestSettings(), max_bins: int | None = N
         seed=settings.seed,
         featureSubsetStrategy=settings.feature_subset,
         maxBins=max_bins or settings.max_bins,
-        maxMemoryInMB=settings.max_memory_mb,
+        maxMemoryInMB=node_stats_budget_mb(spark, settings),
         cacheNodeIds=settings.cache_node_ids,
         bootstrap=True,
     )
@@ -91,6 +126,16 @@ def _single_series_layout(rows: DataFrame, partitions: int) -> DataFrame:
     return rows.repartitionByRange(partitions, "Date").sortWithinPartitions("Date")
 
 
+def _pooled_layout(rows: DataFrame, key: str, rows_per_partition: int = 5_000) -> DataFrame:
+    # Every training task holds statistics for all nodes of a pass however few
+    # rows it has, so the pooled rows (categories x days, bounded by the
+    # taxonomy and the calendar) go to a few range partitions sized by count.
+    count = rows.count()
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = max(1, min(slots, math.ceil(count / rows_per_partition)))
+    return rows.repartitionByRange(partitions, key, "Date").sortWithinPartitions(key, "Date")
+
+
 def fit_forest(rows: DataFrame, settings: ForestSettings = ForestSettings()) -> RandomForestRegressionModel:
     """Fit the forest on one series' model rows."""
     return forest(settings).fit(_single_series_layout(rows, settings.series_partitions))
@@ -227,12 +272,40 @@ def category_forecast(
     inputs = [*FEATURES, "_key_index"]
     rows = model_rows(indexer.transform(features), inputs)
     estimator = forest(settings, max_bins=max(settings.max_bins, len(indexer.labels) + 1))
-    model = estimator.fit(rows.sortWithinPartitions(key, "Date"))
+    model = estimator.fit(_pooled_layout(rows, key))
     future = indexer.transform(future_features(features, horizon, keys=[key]))
     predictions = model.transform(model_rows(future, inputs))
     return finish_forecast(predictions, keys=[key])
 
 
+def category_holdout(
+    features: DataFrame,
+    settings: ForestSettings = ForestSettings(),
+    test_fraction: float = 0.2,
+    key: str = "Category",
+) -> DataFrame:
+    """Score the pooled per-category forest on each category's latest days.
+
+    Every category's series is split chronologically on its own (a category
+    with fewer than two days fails the split); one pooled forest learns the
+    training days of all categories.  Output: key, Date, Revenue, Prediction.
+    """
+    split = chronological_split(features, test_fraction, keys=[key])
+    indexer = StringIndexer(
+        inputCol=key, outputCol="_key_index", handleInvalid="keep", stringOrderType="alphabetAsc"
+    ).fit(features)
+    inputs = [*FEATURES, "_key_index"]
+    rows = model_rows(indexer.transform(split), inputs)
+    estimator = forest(settings, max_bins=max(settings.max_bins, len(indexer.labels) + 1))
+    model = estimator.fit(_pooled_layout(rows.where(F.col("Split") == "train"), key))
+    return model.transform(rows.where(F.col("Split") == "test")).select(
+        key,
+        "Date",
+        F.col("label").alias("Revenue"),
+        F.col("prediction").cast("double").alias("Prediction"),
+    )
+
+
 def category_features(sales: DataFrame, key: str = "Category") -> DataFrame:
     """The per-category feature table of sales lines (key, InvoiceDate, Revenue)."""
     daily = daily_revenue(sales.select(key, "InvoiceDate", "Revenue"), keys=[key])

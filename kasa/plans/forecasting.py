@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from kasa.operators import forecast as fc
+from kasa.operators.evaluation import regression_metrics
 from kasa.operators.series import daily_revenue, feature_table
 from kasa.plans.loading import cleaned_sales_lines
 from kasa.session import new_location
@@ -80,3 +82,27 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Rolling-origin backtest of the forest over the stored sales table."""
     features = _sales_features(spark, folder).cache()
     return _published(spark, "forecast_backtest", fc.forecast_backtest(features), features)
+
+
+def forecast_backtest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """MAE and R² of each rolling origin of the backtest (days with sales only)."""
+    backtest = forecast_backtest(spark, folder)
+    scored = backtest.where(F.col("Revenue").isNotNull())
+    return regression_metrics(scored, label="Revenue", prediction="Prediction", keys=["origin_date"]).join(
+        backtest.groupBy("origin_date").agg(F.count_if(F.col("Revenue").isNotNull()).alias("scored_days")),
+        "origin_date",
+    )
+
+
+def category_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout MAE and R² of the pooled category forest, per category.
+
+    A category with a single day of sales cannot be split into training and
+    holdout days, so it has no row; every other category is scored (with one
+    holdout day its R² is NaN).
+    """
+    features = fc.category_features(read_sales_archive(spark, folder))
+    days = F.count(F.lit(1)).over(Window.partitionBy("Category"))
+    kept = features.withColumn("_days", days).where(F.col("_days") >= 2).drop("_days").cache()
+    holdout = _published(spark, "category_holdout", fc.category_holdout(kept), kept)
+    return regression_metrics(holdout, label="Revenue", prediction="Prediction", keys=["Category"])
