@@ -157,7 +157,7 @@ def full_history_top_categories(spark: SparkSession, folder: str, k: int = 5) ->
 
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+# The same results as DuckDB SQL (tables as views under their names), for the tests.
 
 CLEAN_LINES_SQL = """
 SELECT cari_kod AS CustomerID, document_no AS InvoiceNo, tarih AS InvoiceDate,

@@ -68,7 +68,7 @@ def sales_table_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.sales_table_check(_sales(spark, folder))
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+# The same results as DuckDB SQL (tables as views under their names), for the tests.
 
 TOP_CATEGORIES_SQL = """
 SELECT Category, CAST(SUM(Revenue) AS DECIMAL(28,2)) AS TotalRevenue,

@@ -103,7 +103,7 @@ def category_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return series.feature_table(category_daily_revenue(spark, folder), keys=["Category"])
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+# The same results as DuckDB SQL (tables as views under their names), for the tests.
 # Monday is 0: DuckDB's isodow counts Monday 1 .. Sunday 7.
 
 DAILY_REVENUE_SQL = """

@@ -87,7 +87,7 @@ def stream_forecast_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(FORECAST_SCHEMA).parquet(forecasts).drop("batch_id")
 
 
-# Reference SQL (DuckDB, tables as views under their names): the final state
+# DuckDB SQL (tables as views under their names) for the tests: the final state
 # of each streaming job equals a batch query over all arrived lines.
 
 STREAMED_DAILY_REVENUE_SQL = f"""

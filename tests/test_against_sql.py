@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every job that has DuckDB SQL of its result returns the same rows as DuckDB running it."""
 
 from __future__ import annotations
 
@@ -63,7 +63,7 @@ ORDERED = {
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, job, sql, scale):
+def test_job_matches_duckdb_sql(spark, data_root, job, sql, scale):
     folder = str(data_root / scale)
     got = job(spark, folder).collect()
     expected = duck(folder).execute(sql).fetchall()
