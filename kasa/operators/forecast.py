@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -251,6 +251,23 @@ def run_forecast_from_daily(
     return ForecastRun(features, holdout, metrics, forecast, timeline)
 
 
+def _fit_pooled(
+    features: DataFrame, train: DataFrame, key: str, settings: ForestSettings
+) -> tuple[StringIndexerModel, RandomForestRegressionModel, list[str]]:
+    """Fit one forest over all series of ``key``, the key being an added categorical input.
+
+    The indexer learns the key values from ``features``; the forest learns
+    from ``train`` (``features`` or a subset of its rows).
+    """
+    indexer = StringIndexer(
+        inputCol=key, outputCol="_key_index", handleInvalid="keep", stringOrderType="alphabetAsc"
+    ).fit(features)
+    inputs = [*FEATURES, "_key_index"]
+    rows = model_rows(indexer.transform(train), inputs)
+    estimator = forest(settings, max_bins=max(settings.max_bins, len(indexer.labels) + 1))
+    return indexer, estimator.fit(_pooled_layout(rows, key)), inputs
+
+
 def category_forecast(
     features: DataFrame,
     settings: ForestSettings = ForestSettings(),
@@ -266,16 +283,9 @@ def category_forecast(
     input, so the training rows stay distributed instead of one small fit per
     category.
     """
-    indexer = StringIndexer(
-        inputCol=key, outputCol="_key_index", handleInvalid="keep", stringOrderType="alphabetAsc"
-    ).fit(features)
-    inputs = [*FEATURES, "_key_index"]
-    rows = model_rows(indexer.transform(features), inputs)
-    estimator = forest(settings, max_bins=max(settings.max_bins, len(indexer.labels) + 1))
-    model = estimator.fit(_pooled_layout(rows, key))
+    indexer, model, inputs = _fit_pooled(features, features, key, settings)
     future = indexer.transform(future_features(features, horizon, keys=[key]))
-    predictions = model.transform(model_rows(future, inputs))
-    return finish_forecast(predictions, keys=[key])
+    return finish_forecast(model.transform(model_rows(future, inputs)), keys=[key])
 
 
 def category_holdout(
@@ -291,14 +301,9 @@ def category_holdout(
     training days of all categories.  Output: key, Date, Revenue, Prediction.
     """
     split = chronological_split(features, test_fraction, keys=[key])
-    indexer = StringIndexer(
-        inputCol=key, outputCol="_key_index", handleInvalid="keep", stringOrderType="alphabetAsc"
-    ).fit(features)
-    inputs = [*FEATURES, "_key_index"]
-    rows = model_rows(indexer.transform(split), inputs)
-    estimator = forest(settings, max_bins=max(settings.max_bins, len(indexer.labels) + 1))
-    model = estimator.fit(_pooled_layout(rows.where(F.col("Split") == "train"), key))
-    return model.transform(rows.where(F.col("Split") == "test")).select(
+    indexer, model, inputs = _fit_pooled(features, split.where(F.col("Split") == "train"), key, settings)
+    test = model_rows(indexer.transform(split.where(F.col("Split") == "test")), inputs)
+    return model.transform(test).select(
         key,
         "Date",
         F.col("label").alias("Revenue"),
