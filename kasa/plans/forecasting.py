@@ -43,10 +43,12 @@ def _sales_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forest_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Forest predictions for the held-out latest days of the stored sales table."""
     return fc.forest_holdout(_sales_features(spark, folder))
 
 
 def forest_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout MAE and R² of the forest over the stored sales table."""
     return fc.holdout_metrics(fc.forest_holdout(_sales_features(spark, folder)))
 
 

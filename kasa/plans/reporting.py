@@ -15,38 +15,47 @@ def _sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The five categories that earn the most, with revenue and units."""
     return reports.top_categories(_sales(spark, folder))
 
 
 def revenue_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and distinct receipts per gender group, highest revenue first."""
     return reports.revenue_by_gender(_sales(spark, folder))
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The five accounts with the highest revenue and their receipt counts."""
     return reports.top_customers(_sales(spark, folder))
 
 
 def category_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and units for every category, not only the top five."""
     return reports.category_totals(_sales(spark, folder))
 
 
 def customer_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and distinct receipts for every customer account."""
     return reports.customer_totals(_sales(spark, folder))
 
 
 def top_categories_ci(spark: SparkSession, folder: str) -> DataFrame:
+    """Top five categories with names differing only in case or accents merged."""
     return reports.top_categories_ci(_sales(spark, folder))
 
 
 def revenue_by_gender_ci(spark: SparkSession, folder: str) -> DataFrame:
+    """Gender report with values differing only in case or accents merged."""
     return reports.revenue_by_gender_ci(_sales(spark, folder))
 
 
 def approx_revenue_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Gender report with receipt counts estimated by sketches, for very large tables."""
     return reports.approx_revenue_by_gender(_sales(spark, folder))
 
 
 def approx_customer_invoice_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer totals with receipt counts estimated by sketches, for very large tables."""
     return reports.customer_totals(_sales(spark, folder), approximate=True)
 
 
@@ -61,10 +70,12 @@ def gender_report_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the table, gender, category and daily totals all agree."""
     return reports.revenue_reconciliation(_sales(spark, folder))
 
 
 def sales_table_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the stored table that break each rule the cleaning guarantees."""
     return quality.sales_table_check(_sales(spark, folder))
 
 

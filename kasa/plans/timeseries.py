@@ -30,41 +30,50 @@ def daily_revenue_filled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekday (Monday 0), day of month and weekend flag of each sale day."""
     days = _daily(spark, folder).select("Date")
     return series.with_calendar_features(days)
 
 
 def rolling_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-row rolling mean of daily revenue, the day itself included."""
     return series.with_rolling_mean(_daily(spark, folder))
 
 
 def rolling_mean_leak_free(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean revenue of the seven rows before each day, the day itself excluded."""
     return series.with_rolling_mean(
         _daily(spark, folder), include_current=False, name="Rolling_Mean_7d_Prior"
     )
 
 
 def lag_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue seven and fourteen rows earlier, next to each day."""
     return series.lag_features(_daily(spark, folder))
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecaster's feature table, one row per sale day."""
     return _features(spark, folder)
 
 
 def latest_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The five latest days of the feature table, oldest first."""
     return series.latest_days(_features(spark, folder))
 
 
 def chronological_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day tagged 'train' or 'test'; the latest fifth (rounded up) is held out."""
     return series.chronological_split(_daily(spark, folder)).select("Date", "Revenue", "Split")
 
 
 def future_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows of the seven days after the series ends."""
     return series.future_features(_features(spark, folder))
 
 
 def series_end_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Last date, last day index and the rolling mean on the last day."""
     return series.series_end_state(_features(spark, folder))
 
 
@@ -95,11 +104,13 @@ def rolling_mean_timeline(spark: SparkSession, folder: str, horizon: int = 7) ->
 
 
 def category_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per category and calendar day with sales."""
     sales = read_sales_archive(spark, folder).select("Category", "InvoiceDate", "Revenue")
     return series.daily_revenue(sales, keys=["Category"])
 
 
 def category_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecaster's features within each category's own series."""
     return series.feature_table(category_daily_revenue(spark, folder), keys=["Category"])
 
 
