@@ -67,3 +67,27 @@ def test_category_forecast_has_seven_days_per_category(spark):
     counts = {r["Category"]: r["count"] for r in result.groupBy("Category").count().collect()}
     assert counts == {"Denim": 7, "Penye": 7, None: 7}
     assert result.where(F.col("Predicted_Revenue_TL") < 0).count() == 0
+
+
+def test_pooled_category_forest_beats_each_categorys_training_mean(spark):
+    # Two made-up categories at different levels, both with a weekend peak.
+    levels = {"Denim": 1000, "Penye": 200}
+    sales = spark.createDataFrame(
+        [
+            (cat, dt.datetime.combine(d, dt.time(12)), Decimal(base * (3 if d.weekday() >= 5 else 1)))
+            for cat, base in levels.items()
+            for d in AUGUST
+        ],
+        "Category string, InvoiceDate timestamp_ntz, Revenue decimal(18,2)",
+    )
+    features = fc.category_features(sales).cache()
+    holdout = fc.category_holdout(features).collect()
+    assert {r["Category"] for r in holdout} == set(levels)
+    assert len(holdout) == 14
+    for cat, base in levels.items():
+        train = [base * (3 if d.weekday() >= 5 else 1) for d in AUGUST[:24]]
+        mean = sum(train) / len(train)
+        rows = [r for r in holdout if r["Category"] == cat]
+        model_mae = sum(abs(r["Revenue"] - r["Prediction"]) for r in rows) / len(rows)
+        baseline_mae = sum(abs(r["Revenue"] - mean) for r in rows) / len(rows)
+        assert model_mae < baseline_mae

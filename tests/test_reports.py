@@ -125,3 +125,20 @@ def test_results_do_not_depend_on_partitioning(spark, sf01):
     one = _rows(reports.revenue_by_gender(sales.repartition(1)))
     many = _rows(reports.revenue_by_gender(sales.repartition(13, F.col("InvoiceNo"))))
     assert one == many
+
+
+def test_case_insensitive_gender_report_matches_brute_force(spark, odd):
+    sales = read_sales_archive(spark, odd)
+    rows = sales.select("Gender", "InvoiceNo", "Revenue").collect()
+    groups: dict = {}
+    for r in rows:
+        key = _primary_key(r["Gender"])
+        shown, total, receipts = groups.get(key, (r["Gender"], Decimal(0), set()))
+        if r["Gender"] is not None and (shown is None or r["Gender"] < shown):
+            shown = r["Gender"]
+        if r["InvoiceNo"] is not None:
+            receipts = receipts | {r["InvoiceNo"]}
+        groups[key] = (shown, total + r["Revenue"], receipts)
+    expected = {(shown, total, len(receipts)) for shown, total, receipts in groups.values()}
+    got = {(r["Gender"], r["TotalRevenue"], r["InvoiceCount"]) for r in reports.revenue_by_gender_ci(sales).collect()}
+    assert got == expected
