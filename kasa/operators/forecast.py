@@ -126,7 +126,7 @@ def _single_series_layout(rows: DataFrame, partitions: int) -> DataFrame:
     return rows.repartitionByRange(partitions, "Date").sortWithinPartitions("Date")
 
 
-def _pooled_layout(rows: DataFrame, key: str, rows_per_partition: int = 5_000) -> DataFrame:
+def _pooled_layout(rows: DataFrame, key: str, rows_per_partition: int = 2_500) -> DataFrame:
     # Every training task holds statistics for all nodes of a pass however few
     # rows it has, so the pooled rows (categories x days, bounded by the
     # taxonomy and the calendar) go to a few range partitions sized by count.
