@@ -3,6 +3,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,3 +92,9 @@ def test_pooled_category_forest_beats_each_categorys_training_mean(spark):
         model_mae = sum(abs(r["Revenue"] - r["Prediction"]) for r in rows) / len(rows)
         baseline_mae = sum(abs(r["Revenue"] - mean) for r in rows) / len(rows)
         assert model_mae < baseline_mae
+
+
+def test_forecast_needs_two_days(spark):
+    one_day = _daily(spark, [1000])
+    with pytest.raises(Exception, match="at least two days"):
+        fc.run_forecast_from_daily(one_day.limit(1))
