@@ -99,28 +99,50 @@ def top_customers(sales: DataFrame, k: int = 5) -> DataFrame:
     return top_k(customer_totals(sales), "CustomerID", k)
 
 
-def _insensitive_totals(sales: DataFrame, key: str, *aggs: Column) -> DataFrame:
-    """Group under the case- and accent-insensitive collation; show the smallest member."""
+def _insensitive(exact: DataFrame, key: str, *aggs: Column) -> DataFrame:
+    """Regroup exact-value partial results under the case- and accent-insensitive collation.
+
+    The group shows its smallest member in code-point order.
+    """
     return (
-        sales.groupBy(case_accent_insensitive(key).alias("_group"))
+        exact.groupBy(case_accent_insensitive(key).alias("_group"))
         .agg(F.min(key).alias(key), *aggs)
         .drop("_group")
     )
 
 
 def top_categories_ci(sales: DataFrame, k: int = 5) -> DataFrame:
-    """Top categories when names differing only in case or accents count as one."""
-    return top_k(_insensitive_totals(sales, "Category", _revenue(), _quantity()), "Category", k)
+    """Top categories when names differing only in case or accents count as one.
+
+    Lines are first summed per exact name (plain binary hashing); only the
+    distinct names then get collation keys, so the costly comparison runs on
+    a handful of rows, not on every line.
+    """
+    exact = sales.groupBy("Category").agg(F.sum("Revenue").alias("_revenue"), F.sum("Quantity").alias("_units"))
+    merged = _insensitive(
+        exact,
+        "Category",
+        F.sum("_revenue").cast(MONEY_SUM).alias("TotalRevenue"),
+        F.sum("_units").cast("bigint").alias("TotalQuantity"),
+    )
+    return top_k(merged, "Category", k)
 
 
 def revenue_by_gender_ci(sales: DataFrame) -> DataFrame:
     """Gender report when values differing only in case or accents count as one.
 
-    Receipt numbers are still compared exactly.
+    Receipt numbers are still compared exactly: lines are first summed per
+    exact (gender, receipt) pair, and the merged groups count distinct
+    receipts over those pairs.
     """
-    return _insensitive_totals(sales, "Gender", _revenue(), _invoices()).orderBy(
-        *report_order("Gender")
+    exact = sales.groupBy("Gender", "InvoiceNo").agg(F.sum("Revenue").alias("_revenue"))
+    merged = _insensitive(
+        exact,
+        "Gender",
+        F.sum("_revenue").cast(MONEY_SUM).alias("TotalRevenue"),
+        _invoices(),
     )
+    return merged.orderBy(*report_order("Gender"))
 
 
 def run_sales_sql(spark: SparkSession, sales: DataFrame, sql: str, view: str = "sales") -> DataFrame:
