@@ -141,8 +141,14 @@ def fit_forest(rows: DataFrame, settings: ForestSettings = ForestSettings()) ->
     return forest(settings).fit(_single_series_layout(rows, settings.series_partitions))
 
 
+def complete_rows(features: DataFrame, inputs: Sequence[str] = FEATURES) -> DataFrame:
+    """Rows with every model input and the label present (all of them with the default features)."""
+    return features.dropna(subset=[*inputs, "Revenue"])
+
+
 def _holdout_rows(features: DataFrame, test_fraction: float) -> DataFrame:
-    return model_rows(chronological_split(features, test_fraction))
+    # Incomplete rows go before the split, so the holdout is the latest fifth of the usable days.
+    return model_rows(chronological_split(complete_rows(features), test_fraction))
 
 
 def _predict_holdout(model: RandomForestRegressionModel, rows: DataFrame) -> DataFrame:
@@ -181,9 +187,9 @@ def finish_forecast(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFra
 
 
 def _predict_future(
-    model: RandomForestRegressionModel, features: DataFrame, horizon: int
+    model: RandomForestRegressionModel, features: DataFrame, horizon: int, leak_free: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    predictions = model.transform(model_rows(future_features(features, horizon)))
+    predictions = model.transform(model_rows(future_features(features, horizon, leak_free=leak_free)))
     raw = predictions.select("Date", floor_at_zero("prediction").alias("Value"))
     return finish_forecast(predictions), raw
 
@@ -216,14 +222,16 @@ def run_forecast(
     settings: ForestSettings = ForestSettings(),
     horizon: int = 7,
     test_fraction: float = 0.2,
+    leak_free: bool = False,
 ) -> ForecastRun:
     """The forecasting command over sales lines (InvoiceDate, Revenue).
 
     Daily series -> features -> forest scored on the chronological holdout ->
     forest refit on all days -> forecast and history-plus-forecast timeline.
+    With ``leak_free`` the rolling-mean feature excludes the day's own revenue.
     """
     daily = daily_revenue(sales.select("InvoiceDate", "Revenue"))
-    return run_forecast_from_daily(daily, settings, horizon, test_fraction)
+    return run_forecast_from_daily(daily, settings, horizon, test_fraction, leak_free)
 
 
 def run_forecast_from_daily(
@@ -231,13 +239,14 @@ def run_forecast_from_daily(
     settings: ForestSettings = ForestSettings(),
     horizon: int = 7,
     test_fraction: float = 0.2,
+    leak_free: bool = False,
 ) -> ForecastRun:
     """The forecasting command from a daily series (Date, Revenue).
 
     The feature table is cached because both fits and the horizon read it;
     it has one row per day.
     """
-    features = feature_table(daily).cache()
+    features = feature_table(daily, leak_free=leak_free).cache()
     rows = _holdout_rows(features, test_fraction)
     # The scored model and the refit are independent: fit them as concurrent jobs.
     with ThreadPoolExecutor(max_workers=2) as pool:
@@ -246,7 +255,7 @@ def run_forecast_from_daily(
         scored_model, refit_model = scored.result(), refit.result()
     holdout = _predict_holdout(scored_model, rows).cache()
     metrics = holdout_metrics(holdout)
-    forecast, raw = _predict_future(refit_model, features, horizon)
+    forecast, raw = _predict_future(refit_model, features, horizon, leak_free)
     timeline = forecast_timeline(features.select("Date", "Revenue"), raw)
     return ForecastRun(features, holdout, metrics, forecast, timeline)
 

@@ -119,17 +119,20 @@ def with_day_index(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def feature_table(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def feature_table(daily: DataFrame, keys: Sequence[str] = (), leak_free: bool = False) -> DataFrame:
     """One row per day: Revenue, calendar features, seven-row rolling mean, day index.
 
-    The rolling mean includes the day's own revenue, as the forecaster has
-    always computed it; see :func:`with_rolling_mean` for the leak-free form.
+    By default the rolling mean includes the day's own revenue, as the
+    forecaster has always computed it, so the feature contains the label.
+    With ``leak_free`` it is the mean of the seven rows before the day (null
+    on the first day, which the model then leaves out).
     """
     keys = _keys(keys)
     window = series_window(keys)
+    frame = window.rowsBetween(-7, -1) if leak_free else window.rowsBetween(-6, 0)
     features = with_calendar_features(daily).withColumns(
         {
-            "Rolling_Mean_7d": rolling_mean("Revenue", window.rowsBetween(-6, 0)),
+            "Rolling_Mean_7d": rolling_mean("Revenue", frame),
             "Day_Index": (F.row_number().over(window) - 1).cast("bigint"),
         }
     )
@@ -188,9 +191,23 @@ def chronological_split(
     return series.withColumn("Split", split)
 
 
-def series_end_state(features: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Where each series ends: last date, last day index and the rolling mean on the last day."""
+def series_end_state(features: DataFrame, keys: Sequence[str] = (), leak_free: bool = False) -> DataFrame:
+    """Where each series ends: last date, last day index and the rolling mean on the last day.
+
+    With ``leak_free`` the rolling mean returned is the one the next day
+    would get: the mean revenue of the last seven rows.
+    """
     keys = _keys(keys)
+    if leak_free:
+        newest_first = Window.partitionBy(*keys).orderBy(F.col("Date").desc()) if keys else Window.orderBy(
+            F.col("Date").desc()
+        )
+        recent = features.withColumn("_newest", F.row_number().over(newest_first)).where(F.col("_newest") <= 7)
+        return recent.groupBy(*keys).agg(
+            F.max("Date").alias("last_date"),
+            F.max("Day_Index").cast("bigint").alias("last_index"),
+            (F.sum("Revenue").cast("double") / F.count("Revenue")).alias("last_rolling_mean"),
+        )
     return features.groupBy(*keys).agg(
         F.max("Date").alias("last_date"),
         F.max("Day_Index").cast("bigint").alias("last_index"),
@@ -198,7 +215,9 @@ def series_end_state(features: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     )
 
 
-def future_features(features: DataFrame, horizon: int = 7, keys: Sequence[str] = ()) -> DataFrame:
+def future_features(
+    features: DataFrame, horizon: int = 7, keys: Sequence[str] = (), leak_free: bool = False
+) -> DataFrame:
     """Feature rows for the ``horizon`` calendar days after each series ends.
 
     The rolling mean is frozen at its value on the last day (the forecast is
@@ -208,7 +227,7 @@ def future_features(features: DataFrame, horizon: int = 7, keys: Sequence[str] =
     if horizon < 1:
         raise ValueError("horizon must be at least 1")
     keys = _keys(keys)
-    end = series_end_state(features, keys)
+    end = series_end_state(features, keys, leak_free)
     steps = end.select(
         *keys,
         "last_date",

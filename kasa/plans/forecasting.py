@@ -58,6 +58,22 @@ def forecast_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return read_stored(spark, f"{location}/forecast")
 
 
+def leak_free_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout MAE and R² of the forest when the rolling mean excludes the day's own revenue.
+
+    The default feature contains the label, which flatters the holdout
+    score; this is the score of a forecast that could really be made.
+    """
+    sales = read_sales_archive(spark, folder).select("InvoiceDate", "Revenue")
+    return fc.holdout_metrics(fc.forest_holdout(feature_table(daily_revenue(sales), leak_free=True)))
+
+
+def forecast_revenue_leak_free(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day forecast from the forest trained on the leak-free rolling mean."""
+    location = publish_forecast(spark, fc.run_forecast(read_sales_archive(spark, folder), leak_free=True))
+    return read_stored(spark, f"{location}/forecast")
+
+
 def forecast_after_load(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast straight from freshly cleaned raw receipt lines."""
     location = publish_forecast(spark, fc.run_forecast(cleaned_sales_lines(spark, folder)))

@@ -98,3 +98,14 @@ def test_forecast_needs_two_days(spark):
     one_day = _daily(spark, [1000])
     with pytest.raises(Exception, match="at least two days"):
         fc.run_forecast_from_daily(one_day.limit(1))
+
+
+def test_leak_free_forecast_drops_the_first_day_before_the_split(spark):
+    values = [3000 if d.weekday() >= 5 else 1000 for d in AUGUST]
+    run = fc.run_forecast_from_daily(_daily(spark, values), leak_free=True)
+    holdout = run.holdout.orderBy("Date").collect()
+    # 30 usable days: the latest 6 are held out.
+    assert [r["Date"] for r in holdout] == AUGUST[25:]
+    forecast = {r["Date"]: r["Predicted_Revenue_TL"] for r in run.forecast.collect()}
+    top_two = sorted(forecast, key=forecast.get, reverse=True)[:2]
+    assert set(top_two) == {dt.date(2023, 9, 2), dt.date(2023, 9, 3)}

@@ -140,3 +140,14 @@ def test_keyed_series_do_not_share_windows(spark):
     assert got == {("A", 1): (10.0, 0), ("A", 3): (15.0, 1), ("B", 2): (30.0, 0)}
     future = series.future_features(features, keys=["Category"]).where(F.col("Category") == "A").orderBy("Date").first()
     assert future["Date"] == dt.date(2023, 8, 4) and future["Day_Index"] == 2 and future["Rolling_Mean_7d"] == 15.0
+
+
+def test_leak_free_features_and_future(spark):
+    features = series.feature_table(_daily(spark, GAP_DAYS), leak_free=True).orderBy("Date").collect()
+    assert features[0]["Rolling_Mean_7d"] is None
+    assert features[1]["Rolling_Mean_7d"] == 100.0
+    assert features[8]["Rolling_Mean_7d"] == pytest.approx((200 + 300 + 400 + 500 + 600 + 700 + 800) / 7)
+    future = series.future_features(series.feature_table(_daily(spark, GAP_DAYS), leak_free=True), leak_free=True).collect()
+    # The next day's prior-seven mean is the mean of the last seven days.
+    assert {r["Rolling_Mean_7d"] for r in future} == {600.0}
+    assert sorted(r["Day_Index"] for r in future) == list(range(9, 16))
