@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from kasa.operators.cleaning import clean_receipt_lines
-from kasa.plans.loading import load_sales
+from kasa.plans.loading import load_sales, reload_sales_after_stop
 from kasa.sources.storage import read_stored
 from kasa.sources.tables import read_receipt_lines
 
@@ -40,3 +40,10 @@ def test_missing_source_column_fails_before_writing(spark, sf001, scratch):
     with pytest.raises(ValueError, match="net_tl"):
         load_sales(raw, str(scratch / "sales"))
     assert not (scratch / "sales").exists()
+
+
+def test_load_stopped_early_then_restarted_equals_one_load(spark, odd):
+    stored = reload_sales_after_stop(spark, odd, stop_after_seconds=0.2)
+    expected = clean_receipt_lines(read_receipt_lines(spark, odd))
+    assert stored.count() == expected.count()
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
