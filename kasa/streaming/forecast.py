@@ -45,7 +45,8 @@ def refresh_forecasts(
     A day is complete once lines of a later day have arrived.  After each
     micro-batch the daily totals (streaming state, complete mode) replace
     ``daily_table``; when the last complete day has moved past the previous
-    refresh, the forest is refit on the complete days and the next
+    refresh (and at least two days are complete), the forest is refit on
+    the complete days and the next
     ``horizon`` days are appended to ``forecast_table`` under ``as_of`` (the
     last complete day).  Late lines update their day's total and so reach
     the next refresh.
@@ -63,9 +64,11 @@ def refresh_forecasts(
         if newest is None:
             return
         complete = daily.where(F.col("Date") < F.lit(newest))
-        last_complete = complete.agg(F.max("Date").alias("d")).first()["d"]
+        state = complete.agg(F.max("Date").alias("last"), F.count(F.lit(1)).alias("days")).first()
+        last_complete = state["last"]
         previous = _last_refresh(spark, forecast_table)
-        if last_complete is None or (previous is not None and last_complete <= previous):
+        # The forecaster needs two complete days; until then there is nothing to refresh.
+        if state["days"] < 2 or (previous is not None and last_complete <= previous):
             return
         run = run_forecast_from_daily(complete, settings, horizon)
         forecast = run.forecast.select(F.lit(last_complete).alias("as_of"), "Date", "Predicted_Revenue_TL")

@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+import datetime as dt
+
 from kasa.operators.cleaning import clean_receipt_lines
 from kasa.operators.reports import category_totals, gender_totals
 from kasa.operators.series import daily_revenue
+from kasa.schema import RAW_SCHEMA
 from kasa.sources.storage import read_stored
 from kasa.sources.tables import read_receipt_lines
 from kasa.streaming import receipts
+from kasa.streaming.forecast import FORECAST_SCHEMA, refresh_forecasts
 from kasa.streaming.workbooks import ingest_workbook_stream, landing_file_stream
 from tests.helpers import canonical
 from tests.test_workbooks import FIRST, SECOND
@@ -82,3 +86,24 @@ def test_workbook_stream_decodes_each_file_once(spark, scratch):
     assert decoded.count() == 5
     assert decoded.select("source_path").distinct().count() == 2
     assert [r["path"].rsplit("/", 1)[-1] for r in read_stored(spark, quarantine).collect()] == ["c.xlsx"]
+
+
+def test_forecast_refresh_waits_for_two_complete_days(spark, scratch):
+    landing = scratch / "landing"
+    landing.mkdir()
+    # Made-up receipt lines: day one arrives first, then day two, then the rest of the fortnight.
+    days = [dt.datetime(2023, 8, d, 12) for d in range(1, 12)]
+    rows = [(1, f"R{i}", day, "Erkek", "Denim", 1, 100.0 + 10 * i, None, None, None) for i, day in enumerate(days)]
+    batches = [rows[:1], rows[1:2], rows[2:]]
+    for i, part in enumerate(batches):
+        spark.createDataFrame(part, RAW_SCHEMA).coalesce(1).write.parquet(str(scratch / f"part-{i}"))
+        source = next((scratch / f"part-{i}").glob("part-*.parquet"))
+        (landing / f"lines-{i}.parquet").write_bytes(source.read_bytes())
+    forecasts = str(scratch / "forecasts")
+    lines = receipts.receipt_line_stream(spark, str(landing), max_files_per_trigger=1)
+    receipts.run_to_end(lambda: refresh_forecasts(lines, str(scratch / "daily"), forecasts, str(scratch / "cp")))
+    refreshed = spark.read.schema(FORECAST_SCHEMA).parquet(forecasts)
+    as_of = sorted({r["as_of"] for r in refreshed.collect()})
+    # Batch 1 completes no day, batch 2 completes one (too few to fit), batch 3 completes ten.
+    assert as_of == [dt.date(2023, 8, 10)]
+    assert refreshed.count() == 7
