@@ -80,7 +80,9 @@ def node_stats_budget_mb(spark: SparkSession, settings: ForestSettings = ForestS
         slots = context.defaultParallelism
     else:
         heap = _megabytes(conf.get("spark.executor.memory", "1g"))
-        slots = max(1, int(conf.get("spark.executor.cores", "1")) // int(conf.get("spark.task.cpus", "1")))
+        # Unset executor cores can mean every core of the worker; assume eight then.
+        cores = int(conf.get("spark.executor.cores", "8"))
+        slots = max(1, cores // int(conf.get("spark.task.cpus", "1")))
     return int(max(32, min(settings.max_memory_mb, heap / 4 / max(1, slots))))
 
 
