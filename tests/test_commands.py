@@ -55,3 +55,11 @@ def test_command_line_load(spark, sf001, capsys):
     main(["load", sf001])
     out = capsys.readouterr().out
     assert "top_categories" in out and "revenue_by_gender" in out and "top_customers" in out
+
+
+def test_command_line_forecast_and_refresh(spark, sf001, capsys):
+    main(["forecast", sf001])
+    main(["refresh", sf001])
+    out = capsys.readouterr().out
+    assert out.count("Predicted_Revenue_TL") == 2
+    assert "revenue_by_gender" in out
