@@ -24,9 +24,6 @@ from kasa.schema import MONEY_SUM, MONEY_SUM_OF_SUMS
 # relative standard error of about 1.04 / 2**8 = 0.4%, far inside 5%.
 SKETCH_LG_K = 16
 
-REPORT_ORDER_SQL = "TotalRevenue DESC, {key} ASC NULLS LAST"
-
-
 def _revenue() -> Column:
     return F.sum("Revenue").cast(MONEY_SUM).alias("TotalRevenue")
 
