@@ -11,6 +11,7 @@ from kasa.operators.cleaning import (
     normalize_columns,
     receipt_rejects,
 )
+from kasa.schema import SALES_SCHEMA
 from kasa.sources.tables import read_receipt_lines
 from tests.dirty import ROWS, SCHEMA, dirty_lines
 
@@ -104,3 +105,10 @@ def test_normalize_changes_only_names(spark, sf001):
 def test_schema_of_fixture_rows():
     assert len(ROWS) == 17
     assert SCHEMA.fieldNames()[0] == "CustomerID"
+
+
+def test_cleaned_lines_have_the_sales_table_types(spark, sf001):
+    cleaned = clean_receipt_lines(read_receipt_lines(spark, sf001))
+    assert [(f.name, f.dataType) for f in cleaned.schema.fields[:7]] == [
+        (f.name, f.dataType) for f in SALES_SCHEMA.fields
+    ]
