@@ -42,14 +42,25 @@ def _sales_features(spark: SparkSession, folder: str) -> DataFrame:
     return feature_table(daily_revenue(sales))
 
 
+def _published(spark: SparkSession, name: str, result: DataFrame, cached: DataFrame) -> DataFrame:
+    """Write ``result`` to a fresh table, release ``cached`` and return the table."""
+    location = new_location(spark, name)
+    try:
+        replace_table(result, location)
+    finally:
+        cached.unpersist()
+    return read_stored(spark, location)
+
+
 def forest_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Forest predictions for the held-out latest days of the stored sales table."""
-    return fc.forest_holdout(_sales_features(spark, folder))
+    features = _sales_features(spark, folder).cache()
+    return _published(spark, "forest_holdout", fc.forest_holdout(features), features)
 
 
 def forest_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout MAE and R² of the forest over the stored sales table."""
-    return fc.holdout_metrics(fc.forest_holdout(_sales_features(spark, folder)))
+    return fc.holdout_metrics(forest_holdout(spark, folder))
 
 
 def forecast_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +76,9 @@ def leak_free_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
     score; this is the score of a forecast that could really be made.
     """
     sales = read_sales_archive(spark, folder).select("InvoiceDate", "Revenue")
-    return fc.holdout_metrics(fc.forest_holdout(feature_table(daily_revenue(sales), leak_free=True)))
+    features = feature_table(daily_revenue(sales), leak_free=True).cache()
+    holdout = _published(spark, "leak_free_holdout", fc.forest_holdout(features), features)
+    return fc.holdout_metrics(holdout)
 
 
 def forecast_revenue_leak_free(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,16 +93,6 @@ def forecast_after_load(spark: SparkSession, folder: str) -> DataFrame:
     return read_stored(spark, f"{location}/forecast")
 
 
-def _published(spark: SparkSession, name: str, result: DataFrame, cached: DataFrame) -> DataFrame:
-    """Write ``result`` to a fresh table, release ``cached`` and return the table."""
-    location = new_location(spark, name)
-    try:
-        replace_table(result, location)
-    finally:
-        cached.unpersist()
-    return read_stored(spark, location)
-
-
 def category_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Seven-day forecast for every category of the stored sales table."""
     features = fc.category_features(read_sales_archive(spark, folder)).cache()
