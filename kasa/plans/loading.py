@@ -38,6 +38,17 @@ class LoadReport:
     clean_rows: int
     clean_columns: int
 
+    def log(self, what: str = "raw receipt lines") -> None:
+        """Report the shapes, as the loading command prints them."""
+        log.info(
+            "%s: %d rows x %d columns; cleaned: %d rows x %d columns",
+            what,
+            self.raw_rows,
+            self.raw_columns,
+            self.clean_rows,
+            self.clean_columns,
+        )
+
 
 def load_sales(raw: DataFrame, table: str, date_format: str | None = None) -> LoadReport:
     """Clean raw receipt lines and replace the sales table at ``table`` with them.
@@ -52,13 +63,7 @@ def load_sales(raw: DataFrame, table: str, date_format: str | None = None) -> Lo
     replace_table(cleaned, table)
     metrics = observation.get
     report = LoadReport(int(metrics["rows"]), len(raw.columns), int(metrics["kept"]), len(cleaned.columns))
-    log.info(
-        "raw receipt lines: %d rows x %d columns; cleaned: %d rows x %d columns",
-        report.raw_rows,
-        report.raw_columns,
-        report.clean_rows,
-        report.clean_columns,
-    )
+    report.log()
     return report
 
 
