@@ -67,3 +67,18 @@ def sales_table_check(sales: DataFrame) -> DataFrame:
     return counts.unpivot(
         ids=[], values=counts.columns, variableColumnName="rule", valueColumnName="violations"
     ).select("rule", F.col("violations").cast("bigint"))
+
+
+def require_clean_sales(sales: DataFrame) -> DataFrame:
+    """Fail, naming the broken rules, when a stored sales table breaks its cleaning rules.
+
+    One aggregate over the table; the table itself is returned unchanged.
+    """
+    broken = [
+        f"{row['rule']} ({row['violations']} rows)"
+        for row in sales_table_check(sales).collect()
+        if row["violations"] > 0
+    ]
+    if broken:
+        raise ValueError("the sales table breaks its cleaning rules: " + ", ".join(broken))
+    return sales

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kasa.operators import forecast as fc
 from kasa.operators.evaluation import regression_metrics
+from kasa.operators.quality import require_clean_sales
 from kasa.operators.series import daily_revenue, feature_table
 from kasa.plans.loading import cleaned_sales_lines
 from kasa.session import new_location
@@ -64,8 +65,12 @@ def forest_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """The forecasting command over the stored sales table: seven-day forecast."""
-    location = publish_forecast(spark, fc.run_forecast(read_sales_archive(spark, folder)))
+    """The forecasting command over the stored sales table: seven-day forecast.
+
+    The table is checked against the cleaning rules before the forecast trusts it.
+    """
+    sales = require_clean_sales(read_sales_archive(spark, folder))
+    location = publish_forecast(spark, fc.run_forecast(sales))
     return read_stored(spark, f"{location}/forecast")
 
 

@@ -4,9 +4,10 @@ import datetime as dt
 import unicodedata
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from kasa.operators import reports
+from kasa.operators import quality, reports
 from kasa.operators.cleaning import clean_sales
 from kasa.operators.series import daily_revenue
 from kasa.sources.tables import read_sales_archive
@@ -142,3 +143,11 @@ def test_case_insensitive_gender_report_matches_brute_force(spark, odd):
     expected = {(shown, total, len(receipts)) for shown, total, receipts in groups.values()}
     got = {(r["Gender"], r["TotalRevenue"], r["InvoiceCount"]) for r in reports.revenue_by_gender_ci(sales).collect()}
     assert got == expected
+
+
+def test_a_table_breaking_the_cleaning_rules_is_refused(spark, odd):
+    sales = read_sales_archive(spark, odd)
+    assert quality.require_clean_sales(sales) is sales
+    broken = sales.withColumn("Quantity", F.when(F.col("InvoiceNo").isNull(), F.lit(0)).otherwise(F.col("Quantity")))
+    with pytest.raises(ValueError, match="quantity_positive"):
+        quality.require_clean_sales(broken)
