@@ -30,9 +30,10 @@ SPLIT_PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-MAX_KNOWN_WORDS = 300_000
+MAX_KNOWN_WORDS = 200_000
 RANKS_AT_ONCE = 512
-BYTES_AT_ONCE = 12 << 20
+BYTES_AT_ONCE = 4 << 20
+ROWS_AT_ONCE = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -200,7 +201,7 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "ids", decoded
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bytes_of = {rank: token for token, rank in shared.value.items()}.__getitem__
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, ROWS_AT_ONCE)):
             texts = [b"".join(map(bytes_of, row.values.tolist())) if row.is_valid else b"" for row in batch.column(ids)]
             columns = [*(batch.column(k) for k in kept), pa.array(texts, type=pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=[*kept, decoded])
