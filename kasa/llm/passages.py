@@ -32,6 +32,8 @@ MAX_GAP = 30
 GAP_COST = 0.1
 MARGIN = 40
 WORD_BYTES = 2
+BITMAP_BITS = 1 << 24
+PART_BITS = 1 << 15
 
 
 def seeds(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -64,18 +66,44 @@ def seed_table(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "seed long, doc_id long, at int")
 
 
-def word_codes(documents: DataFrame) -> DataFrame:
-    """Each document's words as 16-bit codes in one binary value, small enough to move instead of the text."""
+def _bit(doc_id: str) -> Column:
+    """A document's place in a bitmap, from 1 to ``BITMAP_BITS``."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(BITMAP_BITS)) + 1
+
+
+def bitmap_of(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which the place of every ``doc_id`` is set."""
+    parts = (
+        ids.select(_bit("doc_id").alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
+    )
+    bits = np.zeros(BITMAP_BITS + PART_BITS, dtype=bool)
+    for row in parts:
+        # Parts and places are both counted from 1.
+        found = np.unpackbits(np.frombuffer(row["bits"], dtype=np.uint8), bitorder="little")
+        begin = (row["part"] - 1) * PART_BITS + 1
+        bits[begin : begin + PART_BITS] = found
+    return np.packbits(bits)
+
+
+def word_codes(documents: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """The words of each wanted document as 16-bit codes in one binary value, small enough to move.
+
+    ``wanted`` is a bitmap of ids; a few other documents may come along.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        bits = np.unpackbits(shared.value).astype(bool)
+        chosen = (batch.filter(pa.array(bits[batch.column("bit").to_numpy()])) for batch in batches)
+        for batch in slices(chosen, "text"):
             rows = Texts.of(batch.column("text"), lower=True)
             data = pa.py_buffer((rows.word_hashes >> np.uint64(48)).astype(np.uint16).tobytes())
             offsets = pa.py_buffer((rows.rows * WORD_BYTES).astype(np.int32).tobytes())
             codes = pa.BinaryArray.from_buffers(pa.binary(), batch.num_rows, [None, offsets, data])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), codes], names=["doc_id", "words"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, words binary")
+    return documents.select("doc_id", "text", _bit("doc_id").alias("bit")).mapInArrow(run, "doc_id long, words binary")
 
 
 def best_chains(x: np.ndarray, y: np.ndarray, size: np.ndarray) -> list[list[int]]:
@@ -209,7 +237,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         start = F.greatest(F.col(begin) - MARGIN, F.lit(0))
         return F.substring("words", (start * WORD_BYTES + 1).cast("int"), ((F.col(end) + MARGIN - start) * WORD_BYTES).cast("int"))
 
-    codes = word_codes(documents)
+    codes = word_codes(documents, bitmap_of(chains.select("doc_id").union(chains.select("other"))))
     pairs = (
         chains.join(codes, "doc_id").withColumn("mine", part("begin", "end")).drop("words")
         .join(codes.withColumnRenamed("doc_id", "other"), "other").withColumn("theirs", part("other_begin", "other_end"))
@@ -255,6 +283,9 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
         for batch in slices(batches, "text"):
             rows, texts = Texts.of(batch.column("text")), []
             for i, cuts in enumerate(batch.column("cuts").to_pylist()):
+                if cuts is None:
+                    texts.append(batch.column("text")[i].as_py())
+                    continue
                 text, at = b"", rows.offsets[i]
                 for span in cuts:
                     first, last = rows.rows[i] + span["begin_word"], rows.rows[i] + span["end_word"]
@@ -265,10 +296,13 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns], names=columns)
 
     marked = documents.join(spans.withColumnRenamed("doc_id", "cut_id"), F.col("doc_id") == F.col("cut_id"), "left").drop("cut_id")
-    shortened = marked.where("cuts is not null").mapInArrow(cut, ", ".join(f"`{c}` {kinds[c]}" for c in columns))
     if "n_chars" in columns:
-        shortened = shortened.withColumn("n_chars", F.length("text").cast(kinds["n_chars"]))
-    return marked.where("cuts is null").select(*columns).unionByName(shortened)
+        # Cutting keeps every other column, so the new length is set afterwards, where the text has changed.
+        marked = marked.withColumn("n_chars", F.when(F.col("cuts").isNull(), F.col("n_chars")))
+    shortened = marked.mapInArrow(cut, ", ".join(f"`{c}` {kinds[c]}" for c in columns))
+    if "n_chars" in columns:
+        shortened = shortened.withColumn("n_chars", F.coalesce("n_chars", F.length("text").cast(kinds["n_chars"])))
+    return shortened
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
