@@ -8,6 +8,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 
 from kasa.operators.cleaning import (
@@ -28,6 +29,8 @@ from kasa.sources.tables import read_receipt_lines, read_sales_archive
 
 log = logging.getLogger(__name__)
 
+STOPPED_LOAD_TASKS = 256
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -105,42 +108,65 @@ def overwrite_sales_twice(spark: SparkSession, folder: str) -> DataFrame:
     return read_stored(spark, location, ["InvoiceDate", "Revenue"])
 
 
-def reload_sales_after_stop(spark: SparkSession, folder: str, stop_after_seconds: float = 1.0) -> DataFrame:
-    """Stop a sales load partway, start it again without clean-up, and return the table.
-
-    The first attempt runs in its own job group and is cancelled after
-    ``stop_after_seconds`` (or finishes first, on small inputs); the second
-    attempt replaces whatever the first left, so the table ends exactly as
-    after one uninterrupted load.
-    """
-    location = new_location(spark, "sales")
-    raw = read_receipt_lines(spark, folder)
+def stop_first_load(spark: SparkSession, raw: DataFrame, table: str) -> bool:
+    """Start a sales load and cancel it once its first task has completed; whether it was stopped."""
     context = spark.sparkContext
     group = f"sales-load-{uuid.uuid4().hex}"
+    stopped = threading.Event()
 
     def first_attempt() -> None:
         context.setJobGroup(group, "sales load that gets stopped", interruptOnCancel=True)
         try:
-            load_sales(raw, location)
+            load_sales(raw, table)
         except Exception as exc:
+            stopped.set()
             log.info("first load attempt stopped: %s", type(exc).__name__)
 
-    worker = threading.Thread(target=first_attempt, daemon=True)
+    worker = InheritableThread(target=first_attempt, daemon=True)
     worker.start()
-    time.sleep(stop_after_seconds)
-    context.cancelJobGroup(group)
+    tracker = context.statusTracker()
+    while worker.is_alive():
+        jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+        stages = [tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds]
+        if any(stage and stage.numCompletedTasks and stage.numActiveTasks for stage in stages):
+            context.cancelJobGroup(group)
+        time.sleep(0.005)
     worker.join()
+    return stopped.is_set()
+
+
+def reload_sales_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop a sales load partway, start it again without clean-up, and return the table.
+
+    The first attempt is dealt over many tasks and cancelled when one of them has
+    completed.  The second replaces whatever the first left, so the table ends
+    exactly as after one uninterrupted load.
+    """
+    location = new_location(spark, "sales")
+    raw = read_receipt_lines(spark, folder)
+    if not stop_first_load(spark, raw.repartition(STOPPED_LOAD_TASKS), location):
+        log.warning("the first load attempt ended before it could be stopped")
     load_sales(raw, location)
     return read_stored(spark, location)
 
 
-def build_sales_database(spark: SparkSession, folder: str, show: bool = False) -> DataFrame:
-    """The loading command: receipt lines -> table sales -> category, gender and customer reports."""
-    location = new_location(spark, "sales")
-    load_sales(read_receipt_lines(spark, folder), location)
-    reports = sales_reports(read_stored(spark, location))
-    if show:
-        reports.show(n=1000, truncate=False)
+def show_all(report: DataFrame) -> None:
+    """Print every row of a report."""
+    report.show(n=max(1, report.count()), truncate=False)
+
+
+def build_sales_database(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The loading command: receipt lines -> table sales -> category, gender and customer reports.
+
+    ``table`` is replaced by each load (default: a new table in the shared
+    folder).  The reports are stored once, shown and returned.
+    """
+    table = table or new_location(spark, "sales")
+    load_sales(read_receipt_lines(spark, folder), table)
+    location = new_location(spark, "sales_reports")
+    replace_table(sales_reports(read_stored(spark, table)), location)
+    reports = read_stored(spark, location)
+    show_all(reports.orderBy("report", "rank"))
     return reports
 
 

@@ -1,26 +1,37 @@
 """The stored ``sales`` table and other written tables.
 
-A replace is an overwrite through Spark's file commit protocol: tasks write
-to attempt folders and only committed files become part of the table, so a
-lost executor's partial output never shows, and rerunning a stopped job
-replaces whatever the stopped attempt left behind.  Running a load twice
-leaves the same table.
+A replace writes beside the table and swaps the new files in only when the whole
+job has succeeded, so a failed or stopped load leaves the stored table as it was.
+For that the table's files lie in one partition, which Spark's commit protocol
+replaces as a whole; :func:`read_stored` hides that partition's column.  Running
+a load twice leaves the same table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
-    """Replace the whole table at ``path`` with ``df`` (no index column is added)."""
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+# The partition that holds a replaceable table's files.
+CONTENT, CURRENT = "content", "current"
+
+
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Replace the whole table at ``path`` with ``df``; if that fails, the old table stays."""
+    observed, observation = observe_counts(df, f"replace-{uuid.uuid4().hex}")
+    (
+        observed.withColumn(CONTENT, F.lit(CURRENT))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(CONTENT).format(fmt).save(path)
+    )
+    if observation.get["rows"] == 0:
+        # Without rows there was no partition to swap in: store an empty table.
+        empty = df.sparkSession.createDataFrame([], df.schema)
+        empty.write.mode("overwrite").format(fmt).save(f"{path}/{CONTENT}={CURRENT}")
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
@@ -41,7 +52,7 @@ def append_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet")
 
 def read_stored(spark: SparkSession, path: str, columns: Sequence[str] = (), fmt: str = "parquet") -> DataFrame:
     """Read a written table, optionally only ``columns`` (pruned at the scan)."""
-    df = spark.read.format(fmt).load(path)
+    df = spark.read.format(fmt).load(path).drop(CONTENT)
     return df.select(*columns) if columns else df
 
 
