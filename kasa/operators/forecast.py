@@ -14,12 +14,11 @@ forest averages training labels, so forecasts stay inside the historical range.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,9 +51,11 @@ class ForestSettings:
     max_memory_mb: int = 1024
     # Keep each row's current node between passes instead of recomputing it.
     cache_node_ids: bool = True
-    # Partitions of one series' training rows (range-partitioned by date, so
-    # the layout, and with it the seeded bootstrap, is reproducible).
+    # Partitions of the training rows.  They are dealt by a hash of their key
+    # and sorted, so the same rows always lie alike: the seeded bootstrap draws
+    # per partition.
     series_partitions: int = 4
+    pooled_partitions: int = 8
 
 
 def _megabytes(size: str) -> float:
@@ -88,7 +89,6 @@ def node_stats_budget_mb(spark: SparkSession, settings: ForestSettings = ForestS
 
 def forest(
     settings: ForestSettings = ForestSettings(),
-    max_bins: int | None = None,
     spark: SparkSession | None = None,
 ) -> RandomForestRegressor:
     """The MLlib estimator for ``settings`` (bootstrap samples, variance impurity)."""
@@ -101,7 +101,7 @@ def forest(
         maxDepth=settings.max_depth,
         seed=settings.seed,
         featureSubsetStrategy=settings.feature_subset,
-        maxBins=max_bins or settings.max_bins,
+        maxBins=settings.max_bins,
         maxMemoryInMB=node_stats_budget_mb(spark, settings),
         cacheNodeIds=settings.cache_node_ids,
         bootstrap=True,
@@ -123,19 +123,8 @@ def model_rows(features: DataFrame, inputs: Sequence[str] = FEATURES) -> DataFra
 
 
 def _single_series_layout(rows: DataFrame, partitions: int) -> DataFrame:
-    # A fixed layout makes the seeded forest reproducible; one series has one
-    # row per day, so its size is bounded by the calendar.
-    return rows.repartitionByRange(partitions, "Date").sortWithinPartitions("Date")
-
-
-def _pooled_layout(rows: DataFrame, key: str, rows_per_partition: int = 2_500) -> DataFrame:
-    # Every training task holds statistics for all nodes of a pass however few
-    # rows it has, so the pooled rows (categories x days, bounded by the
-    # taxonomy and the calendar) go to a few range partitions sized by count.
-    count = rows.count()
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(slots, math.ceil(count / rows_per_partition)))
-    return rows.repartitionByRange(partitions, key, "Date").sortWithinPartitions(key, "Date")
+    # One series has one row per day, so its size is bounded by the calendar.
+    return rows.repartition(partitions, "Date").sortWithinPartitions("Date")
 
 
 def fit_forest(rows: DataFrame, settings: ForestSettings = ForestSettings()) -> RandomForestRegressionModel:
@@ -150,6 +139,9 @@ def complete_rows(features: DataFrame, inputs: Sequence[str] = FEATURES) -> Data
 
 def _holdout_rows(features: DataFrame, test_fraction: float) -> DataFrame:
     # Incomplete rows go before the split, so the holdout is the latest fifth of the usable days.
+    days = complete_rows(features).limit(2).count()
+    if days < 2:
+        raise ValueError(f"a chronological split needs at least two days, got {days}")
     return model_rows(chronological_split(complete_rows(features), test_fraction))
 
 
@@ -262,21 +254,26 @@ def run_forecast_from_daily(
     return ForecastRun(features, holdout, metrics, forecast, timeline)
 
 
-def _fit_pooled(
-    features: DataFrame, train: DataFrame, key: str, settings: ForestSettings
-) -> tuple[StringIndexerModel, RandomForestRegressionModel, list[str]]:
-    """Fit one forest over all series of ``key``, the key being an added categorical input.
+def _with_key_level(features: DataFrame, train: DataFrame, key: str) -> DataFrame:
+    """Add ``Key_Level``, the mean training revenue of the row's own series.
 
-    The indexer learns the key values from ``features``; the forest learns
-    from ``train`` (``features`` or a subset of its rows).
+    It tells the pooled forest which series a row belongs to by one ordinary
+    number, so the trees' bins don't grow with the number of series.  A series
+    without training rows gets the level 0.
     """
-    indexer = StringIndexer(
-        inputCol=key, outputCol="_key_index", handleInvalid="keep", stringOrderType="alphabetAsc"
-    ).fit(features)
-    inputs = [*FEATURES, "_key_index"]
-    rows = model_rows(indexer.transform(train), inputs)
-    estimator = forest(settings, max_bins=max(settings.max_bins, len(indexer.labels) + 1))
-    return indexer, estimator.fit(_pooled_layout(rows, key)), inputs
+    levels = train.groupBy(F.col(key).alias("_level_key")).agg(F.avg("Revenue").cast("double").alias("Key_Level"))
+    joined = features.join(levels, F.col(key).eqNullSafe(F.col("_level_key")), "left").drop("_level_key")
+    return joined.fillna(0.0, subset=["Key_Level"])
+
+
+POOLED_FEATURES = [*FEATURES, "Key_Level"]
+
+
+def _fit_pooled(train: DataFrame, key: str, settings: ForestSettings) -> RandomForestRegressionModel:
+    """Fit one forest over all series of ``key``, each known by its level."""
+    rows = model_rows(_with_key_level(train, train, key), POOLED_FEATURES)
+    layout = rows.repartition(settings.pooled_partitions, key, "Date").sortWithinPartitions(key, "Date")
+    return forest(settings).fit(layout)
 
 
 def category_forecast(
@@ -289,14 +286,13 @@ def category_forecast(
 
     ``features`` is :func:`kasa.operators.series.feature_table` keyed by
     ``key`` (each category's own series, windows and day index); cache it, as
-    the indexer, the fit and the horizon all read it.  One pooled forest
-    learns all categories at once with the category as an added categorical
-    input, so the training rows stay distributed instead of one small fit per
-    category.
+    the fit and the horizon both read it.  One pooled forest learns all
+    categories at once, so the training rows stay distributed instead of one
+    small fit per category.
     """
-    indexer, model, inputs = _fit_pooled(features, features, key, settings)
-    future = indexer.transform(future_features(features, horizon, keys=[key]))
-    return finish_forecast(model.transform(model_rows(future, inputs)), keys=[key])
+    model = _fit_pooled(features, key, settings)
+    future = _with_key_level(future_features(features, horizon, keys=[key]), features, key)
+    return finish_forecast(model.transform(model_rows(future, POOLED_FEATURES)), keys=[key])
 
 
 def category_holdout(
@@ -312,8 +308,9 @@ def category_holdout(
     training days of all categories.  Output: key, Date, Revenue, Prediction.
     """
     split = chronological_split(features, test_fraction, keys=[key])
-    indexer, model, inputs = _fit_pooled(features, split.where(F.col("Split") == "train"), key, settings)
-    test = model_rows(indexer.transform(split.where(F.col("Split") == "test")), inputs)
+    train = split.where(F.col("Split") == "train")
+    model = _fit_pooled(train, key, settings)
+    test = model_rows(_with_key_level(split.where(F.col("Split") == "test"), train, key), POOLED_FEATURES)
     return model.transform(test).select(
         key,
         "Date",
@@ -331,25 +328,25 @@ def category_features(sales: DataFrame, key: str = "Category") -> DataFrame:
 def forecast_backtest(
     features: DataFrame,
     settings: ForestSettings = ForestSettings(),
-    origins: int = 4,
+    origins: int | None = None,
     horizon: int = 7,
-    step: int = 7,
+    step: int = 28,
     parallel_fits: int = 4,
 ) -> DataFrame:
     """Rolling-origin evaluation: refit at several cutoffs and score each next ``horizon`` days.
 
-    Cutoff i trains on the rows before index n - horizon - step * i and
+    Without ``origins`` the cutoffs go back through the whole history, every
+    ``step`` rows.  Cutoff i trains on the rows before index n - horizon - step * i and
     forecasts the following calendar days exactly as the forecast does
     (frozen rolling mean, continued index).  Fits are independent, so they run
     as concurrent Spark jobs; cache ``features``, which every fit reads.
     Output: origin_date (last training day), Date, horizon_day, Revenue
     (actual, null on a day without sales), Prediction, abs_error.
     """
-    if origins < 1 or horizon < 1 or step < 1:
+    if (origins is not None and origins < 1) or horizon < 1 or step < 1:
         raise ValueError("origins, horizon and step must be positive")
     n = features.count()
-    cutoffs = [n - horizon - step * i for i in range(origins)]
-    cutoffs = sorted(c for c in cutoffs if c >= 2)
+    cutoffs = sorted(range(n - horizon, 1, -step)[:origins])
     if not cutoffs:
         raise ValueError(f"a backtest needs more than {horizon + 1} days, got {n}")
     actual = features.select("Date", F.col("Revenue").cast("double").alias("Revenue"))

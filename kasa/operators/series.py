@@ -54,20 +54,19 @@ def daily_revenue(
 def daily_revenue_filled(daily: DataFrame) -> DataFrame:
     """Every calendar day from the first to the last sale day; days without sales get 0.00.
 
-    The calendar is exploded from the series bounds and merged with the
-    series by a grouped sum, so no join is needed.
+    Each day is followed by the empty days up to the next one, so the series is
+    read once and no join is needed.
     """
-    bounds = daily.agg(F.min("Date").alias("first"), F.max("Date").alias("last"))
-    calendar = bounds.where(F.col("first").isNotNull()).select(
-        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("Date"),
-        F.lit(0).cast(MONEY_SUM).alias("Revenue"),
-        F.lit(False).alias("has_sales"),
+    next_day = F.lead("Date").over(series_window([]))
+    last = F.coalesce(F.date_add(next_day, -1), F.col("Date"))
+    days = daily.select("Date", "Revenue", last.alias("last")).select(
+        F.explode(F.sequence("Date", "last", F.expr("INTERVAL 1 DAY"))).alias("day"), "Date", "Revenue"
     )
-    observed = daily.select("Date", "Revenue", F.lit(True).alias("has_sales"))
-    return (
-        calendar.unionByName(observed)
-        .groupBy("Date")
-        .agg(F.sum("Revenue").cast(MONEY_SUM).alias("Revenue"), F.bool_or("has_sales").alias("has_sales"))
+    has_sales = F.col("day") == F.col("Date")
+    return days.select(
+        F.col("day").alias("Date"),
+        F.when(has_sales, F.col("Revenue")).otherwise(0).cast(MONEY_SUM).alias("Revenue"),
+        has_sales.alias("has_sales"),
     )
 
 
@@ -164,13 +163,19 @@ def _ceil_fraction(n: Column, fraction: Fraction) -> Column:
     return F.floor((n * fraction.numerator + (fraction.denominator - 1)) / fraction.denominator)
 
 
+def _too_short(days: Column) -> Column:
+    message = F.concat(F.lit("a chronological split needs at least two days, got "), days.cast("string"))
+    return F.raise_error(message).cast("string")
+
+
 def chronological_split(
     series: DataFrame, test_fraction: float = 0.2, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Tag each row 'train' or 'test': the latest ceil(fraction * n) rows are held out.
 
     No shuffling, so every training date precedes every test date.  A series
-    where either side would be empty fails the job when the tag is computed.
+    where either side would be empty fails the job when the tag is computed; an
+    unkeyed series also does so without any row.
     """
     fraction = Fraction(str(test_fraction))
     if not 0 < fraction < 1:
@@ -181,14 +186,18 @@ def chronological_split(
     position = F.row_number().over(series_window(keys))
     held_out = _ceil_fraction(n, fraction)
     split = (
-        F.when(
-            (n - held_out < 1) | (held_out < 1),
-            F.raise_error(F.concat(F.lit("a chronological split needs at least two days, got "), n.cast("string"))),
-        )
+        F.when((n - held_out < 1) | (held_out < 1), _too_short(n))
         .when(position <= n - held_out, F.lit("train"))
         .otherwise(F.lit("test"))
     )
-    return series.withColumn("Split", split)
+    tagged = series.withColumn("Split", split)
+    if keys:
+        return tagged
+    # No row, no tag: an empty series is noticed by counting, in a branch that adds no rows.
+    count = series.agg(F.count("Revenue").alias("n")) if "Revenue" in series.columns else series.agg(F.count(F.lit(1)).alias("n"))
+    noticed = count.where(F.when(F.col("n") < 1, _too_short(F.col("n")).cast("boolean")).otherwise(F.lit(False)))
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in series.schema if f.name != "Split"]
+    return tagged.unionByName(noticed.select(*nothing, _too_short(F.col("n")).alias("Split")))
 
 
 def series_end_state(features: DataFrame, keys: Sequence[str] = (), leak_free: bool = False) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from kasa.operators import forecast as fc
 from kasa.operators.evaluation import regression_metrics
-from kasa.operators.quality import require_clean_sales
-from kasa.operators.series import daily_revenue, feature_table
-from kasa.plans.loading import cleaned_sales_lines
+from kasa.operators.series import daily_revenue, feature_table, latest_days
+from kasa.plans.loading import cleaned_sales_lines, load_sales
+from kasa.schema import MONEY_SUM
 from kasa.session import new_location
 from kasa.sources.storage import read_stored, replace_table
-from kasa.sources.tables import read_sales_archive
+from kasa.sources.tables import read_receipt_lines, read_sales_archive
 
 log = logging.getLogger(__name__)
 
@@ -65,12 +65,8 @@ def forest_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """The forecasting command over the stored sales table: seven-day forecast.
-
-    The table is checked against the cleaning rules before the forecast trusts it.
-    """
-    sales = require_clean_sales(read_sales_archive(spark, folder))
-    location = publish_forecast(spark, fc.run_forecast(sales))
+    """The forecasting command over the stored sales table: seven-day forecast."""
+    location = publish_forecast(spark, fc.run_forecast(read_sales_archive(spark, folder)))
     return read_stored(spark, f"{location}/forecast")
 
 
@@ -98,6 +94,37 @@ def forecast_after_load(spark: SparkSession, folder: str) -> DataFrame:
     return read_stored(spark, f"{location}/forecast")
 
 
+def forecast_report(spark: SparkSession, table: str) -> DataFrame:
+    """The forecasting command on the stored sales table at ``table``, with its progress report.
+
+    Shows the number of lines and days, the last five days with their features and
+    the forecast.  Returns those days (Part 'latest') and the forecast (Part
+    'forecast'), each with the number of lines and of days.
+    """
+    sales = read_stored(spark, table, ["InvoiceDate", "Revenue"])
+    lines = sales.count()
+    run = fc.run_forecast(sales)
+    days = run.features.count()
+    log.info("%d sales lines, %d days", lines, days)
+    latest_location = new_location(spark, "latest_days")
+    replace_table(latest_days(run.features), latest_location)
+    latest = read_stored(spark, latest_location)
+    latest.orderBy("Date").show(truncate=False)
+    forecast = read_stored(spark, f"{publish_forecast(spark, run)}/forecast")
+    forecast.orderBy("Date").show(truncate=False)
+    shown = latest.select(F.lit("latest").alias("Part"), "Date", F.col("Revenue").cast(MONEY_SUM).alias("Revenue"), F.lit(None).cast("double").alias("Predicted_Revenue_TL"))
+    coming = forecast.select(F.lit("forecast").alias("Part"), "Date", F.lit(None).cast(MONEY_SUM).alias("Revenue"), "Predicted_Revenue_TL")
+    counts = {"Extracted_Lines": F.lit(lines).cast("bigint"), "Series_Days": F.lit(days).cast("bigint")}
+    return shown.unionByName(coming).withColumns(counts)
+
+
+def load_then_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw receipt lines, then forecast from the table just stored."""
+    table = new_location(spark, "sales")
+    load_sales(read_receipt_lines(spark, folder), table)
+    return forecast_report(spark, table)
+
+
 def category_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Seven-day forecast for every category of the stored sales table."""
     features = fc.category_features(read_sales_archive(spark, folder)).cache()

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kasa.operators import forecast as fc
-from kasa.operators.series import feature_table
+from kasa.operators.series import chronological_split, daily_revenue, feature_table
+from kasa.sources.tables import read_sales_archive
 
 AUGUST = [dt.date(2023, 8, 1) + dt.timedelta(days=i) for i in range(31)]
 
@@ -109,3 +110,29 @@ def test_leak_free_forecast_drops_the_first_day_before_the_split(spark):
     forecast = {r["Date"]: r["Predicted_Revenue_TL"] for r in run.forecast.collect()}
     top_two = sorted(forecast, key=forecast.get, reverse=True)[:2]
     assert set(top_two) == {dt.date(2023, 9, 2), dt.date(2023, 9, 3)}
+
+
+def test_category_forecast_is_repeatable_and_covers_single_days(spark):
+    start = dt.date(2023, 1, 1)
+    rows = [(c, start + dt.timedelta(days=d), Decimal(100 * n + d % 7)) for n, c in enumerate("abc", 1) for d in range(120)]
+    rows += [(c, start, Decimal(5)) for c in (None, "only")]
+    daily = spark.createDataFrame(rows, "Category string, Date date, Revenue decimal(28,2)")
+    features = feature_table(daily, keys=["Category"]).cache()
+    settings = fc.ForestSettings(num_trees=10)
+    first, second = (sorted(map(repr, fc.category_forecast(features, settings).collect())) for _ in range(2))
+    assert first == second and len(first) == 5 * 7
+
+
+@pytest.mark.parametrize("days", [0, 1])
+def test_too_short_series_fail_alike(spark, days):
+    rows = [(dt.date(2023, 1, 1), Decimal(5))][:days]
+    features = feature_table(spark.createDataFrame(rows, "Date date, Revenue decimal(28,2)"))
+    for job in (chronological_split, fc.forest_holdout):
+        with pytest.raises(Exception, match="needs at least two days"):
+            job(features).collect()
+
+
+def test_forecast_reads_two_columns_once(spark, sf001):
+    sales = read_sales_archive(spark, sf001).select("InvoiceDate", "Revenue")
+    plan = feature_table(daily_revenue(sales))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "ReadSchema: struct<InvoiceDate:timestamp_ntz,Revenue:decimal(18,2)>" in plan
