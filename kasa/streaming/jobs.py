@@ -1,7 +1,6 @@
 """Streaming jobs over a data folder, run until the arrived input is consumed.
 
-Each job reads its table as a file stream (Parquet files matching the
-table's name in the folder), keeps progress and state in a fresh checkpoint
+Each job reads its table's files as a stream, keeps progress and state in a fresh checkpoint
 under ``spark.checkpoint.dir``, and returns the sink table's rows.
 """
 
@@ -9,20 +8,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kasa.plans.loading import CLEAN_LINES_SQL
 from kasa.session import new_location
 from kasa.sources.storage import read_stored
+from kasa.sources.tables import table_path
+from kasa.sources.workbooks import DECODED_SCHEMA, LINE_COLUMNS
 from kasa.streaming import receipts
 from kasa.streaming.forecast import FORECAST_SCHEMA, refresh_forecasts
 from kasa.streaming.workbooks import ingest_workbook_stream, landing_file_stream
 
-RECEIPT_FILES = "receipt_lines*.parquet"
-WORKBOOK_FILES = "workbooks*.parquet"
+def _arriving(spark: SparkSession, folder: str, table: str) -> tuple[str, str]:
+    """Folder and file name pattern under which a stream finds a table's files.
+
+    A table is a single file in ``folder`` or a folder of part files.
+    """
+    path = table_path(folder, table)
+    files = spark.read.parquet(path).inputFiles()
+    alone = len(files) == 1 and files[0].endswith(f"/{table}.parquet")
+    return (folder, f"{table}.parquet") if alone else (path, "*.parquet")
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return receipts.receipt_line_stream(spark, folder, RECEIPT_FILES)
+    return receipts.receipt_line_stream(spark, *_arriving(spark, folder, "receipt_lines"))
 
 
 def stream_clean_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,9 +81,10 @@ def stream_workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Workbooks decoded once each as they land; unreadable files go to a quarantine table."""
     run = new_location(spark, "streaming_workbooks")
     lines, quarantine = f"{run}/lines", f"{run}/quarantine"
-    files = landing_file_stream(spark, folder, WORKBOOK_FILES)
+    files = landing_file_stream(spark, *_arriving(spark, folder, "workbooks"))
     receipts.run_to_end(lambda: ingest_workbook_stream(files, lines, quarantine, f"{run}/checkpoint"))
-    return read_stored(spark, lines).drop("batch_id")
+    # The schema is given, since without any workbook there is no file to take it from.
+    return spark.read.schema(StructType([DECODED_SCHEMA[name] for name in LINE_COLUMNS])).parquet(lines)
 
 
 def stream_forecast_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,8 @@ from kasa.operators.reports import category_totals, gender_totals
 from kasa.operators.series import daily_revenue
 from kasa.schema import RAW_SCHEMA
 from kasa.sources.storage import read_stored
-from kasa.sources.tables import read_receipt_lines
-from kasa.streaming import receipts
+from kasa.sources.tables import read_receipt_lines, read_workbook_files
+from kasa.streaming import jobs, receipts
 from kasa.streaming.forecast import FORECAST_SCHEMA, refresh_forecasts
 from kasa.streaming.workbooks import ingest_workbook_stream, landing_file_stream
 from tests.helpers import canonical
@@ -107,3 +107,16 @@ def test_forecast_refresh_waits_for_two_complete_days(spark, scratch):
     # Batch 1 completes no day, batch 2 completes one (too few to fit), batch 3 completes ten.
     assert as_of == [dt.date(2023, 8, 10)]
     assert refreshed.count() == 7
+
+
+def test_streams_read_a_file_and_a_folder_of_parts_alike(spark, sf001, scratch):
+    raw = read_receipt_lines(spark, sf001)
+    raw.repartition(3).write.parquet(str(scratch / "receipt_lines.parquet"))
+    expected = canonical(category_totals(clean_receipt_lines(raw)).collect())
+    for folder in (sf001, str(scratch)):
+        assert canonical(jobs.stream_category_totals(spark, folder).collect()) == expected
+
+
+def test_streamed_ingest_of_an_empty_listing_gives_no_rows(spark, sf001, scratch):
+    read_workbook_files(spark, sf001).where("path like '%.csv'").write.parquet(str(scratch / "workbooks.parquet"))
+    assert jobs.stream_workbook_ingest(spark, str(scratch)).count() == 0
