@@ -92,8 +92,15 @@ def customer_totals(sales: DataFrame, approximate: bool = False) -> DataFrame:
 
 
 def top_customers(sales: DataFrame, k: int = 5) -> DataFrame:
-    """The k accounts with the highest revenue; the cash-sale account is not excluded."""
-    return top_k(customer_totals(sales), "CustomerID", k)
+    """The k accounts with the highest revenue; the cash-sale account is not excluded.
+
+    Accounts are ranked by revenue first, so receipts are counted for k accounts
+    only; those k rows are broadcast.
+    """
+    best = top_k(sales.groupBy("CustomerID").agg(_revenue()), "CustomerID", k).withColumnRenamed("CustomerID", "best_id")
+    theirs = sales.join(F.broadcast(best), F.col("CustomerID").eqNullSafe(F.col("best_id")))
+    counted = theirs.groupBy("CustomerID", "TotalRevenue").agg(_invoices())
+    return counted.orderBy(*report_order("CustomerID")).limit(k)
 
 
 def _insensitive(exact: DataFrame, key: str, *aggs: Column) -> DataFrame:
@@ -191,15 +198,16 @@ def sales_reports(sales: DataFrame, k: int = 5) -> DataFrame:
 def revenue_reconciliation(sales: DataFrame) -> DataFrame:
     """Check that the table, gender, category and daily totals all agree.
 
-    One scan: grouping sets compute the three groupings and the grand total in
-    a single aggregate, then a final one-row aggregate sums each grouping.
+    One scan: lines are summed per gender, category and day first; grouping sets
+    then roll those few sums up, and a one-row aggregate sums each grouping.
     """
     by_set = (
-        sales.select("Gender", "Category", F.to_date("InvoiceDate").alias("Date"), "Revenue")
+        sales.groupBy("Gender", "Category", F.to_date("InvoiceDate").alias("Date"))
+        .agg(F.sum("Revenue").alias("part"), F.count(F.lit(1)).alias("lines"))
         .groupingSets([["Gender"], ["Category"], ["Date"], []], "Gender", "Category", "Date")
         .agg(
-            F.sum("Revenue").alias("total"),
-            F.count(F.lit(1)).alias("rows"),
+            F.sum("part").alias("total"),
+            F.sum("lines").alias("rows"),
             F.grouping_id().alias("gid"),
         )
     )

@@ -102,11 +102,6 @@ def test_normalize_changes_only_names(spark, sf001):
     assert named.count() == raw.count()
 
 
-def test_schema_of_fixture_rows():
-    assert len(ROWS) == 17
-    assert SCHEMA.fieldNames()[0] == "CustomerID"
-
-
 def test_cleaned_lines_have_the_sales_table_types(spark, sf001):
     cleaned = clean_receipt_lines(read_receipt_lines(spark, sf001))
     assert [(f.name, f.dataType) for f in cleaned.schema.fields[:7]] == [

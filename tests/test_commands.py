@@ -8,6 +8,8 @@ from kasa.__main__ import main
 from kasa.operators.forecast import _megabytes, node_stats_budget_mb
 from kasa.operators.series import daily_revenue
 from kasa.plans import forecasting, landing
+from kasa.plans.loading import cleaned_sales_lines
+from kasa.sources.storage import read_stored
 from kasa.sources.tables import read_sales_archive
 
 
@@ -28,7 +30,8 @@ def test_holdout_metrics_are_reported(spark, sf001):
 
 def test_backtest_scores_every_origin(spark, sf001):
     summary = forecasting.forecast_backtest_summary(spark, sf001).collect()
-    assert len(summary) == 4
+    days = daily_revenue(read_sales_archive(spark, sf001)).count()
+    assert len(summary) == len(range(days - 7, 1, -28)) > 10
     assert all(r["scored_days"] <= 7 for r in summary)
 
 
@@ -51,15 +54,33 @@ def test_node_stats_budget_fits_the_heap(spark):
     assert 32 <= budget <= max(32, heap / 4)
 
 
-def test_command_line_load(spark, sf001, capsys):
-    main(["load", sf001])
+def test_forecast_follows_the_loaded_table(spark, sf001, scratch, capsys):
+    table = str(scratch / "sales")
+    main(["load", sf001, "--sales", table])
+    main(["load", sf001, "--sales", table])
     out = capsys.readouterr().out
     assert "top_categories" in out and "revenue_by_gender" in out and "top_customers" in out
+    loaded = read_stored(spark, table)
+    assert loaded.count() == cleaned_sales_lines(spark, sf001).count()
+    main(["forecast", sf001, "--sales", table])
+    out = capsys.readouterr().out
+    last = loaded.agg(F.max(F.to_date("InvoiceDate"))).first()[0]
+    assert "Rolling_Mean_7d" in out and str(last + dt.timedelta(days=1)) in out
 
 
-def test_command_line_forecast_and_refresh(spark, sf001, capsys):
-    main(["forecast", sf001])
+def test_command_line_refresh(spark, sf001, capsys):
     main(["refresh", sf001])
     out = capsys.readouterr().out
-    assert out.count("Predicted_Revenue_TL") == 2
-    assert "revenue_by_gender" in out
+    assert "Predicted_Revenue_TL" in out and "revenue_by_gender" in out
+
+
+def test_forecast_after_load_starts_after_the_last_cleaned_day(spark, sf001):
+    last = cleaned_sales_lines(spark, sf001).agg(F.max(F.to_date("InvoiceDate"))).first()[0]
+    days = [r["Date"] for r in forecasting.forecast_after_load(spark, sf001).orderBy("Date").collect()]
+    assert days == [last + dt.timedelta(days=h) for h in range(1, 8)]
+
+
+def test_load_then_forecast_reports_counts(spark, sf001):
+    rows = forecasting.load_then_forecast(spark, sf001).collect()
+    assert sorted(r["Part"] for r in rows) == ["forecast"] * 7 + ["latest"] * 5
+    assert {r["Extracted_Lines"] for r in rows} == {cleaned_sales_lines(spark, sf001).count()}

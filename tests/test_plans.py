@@ -24,8 +24,12 @@ def test_cleaning_filters_reach_the_scan(spark, sf001):
 
 def test_reports_read_only_their_columns_and_keep_the_top_k(spark, sf001):
     plan = _plan(reporting.top_customers(spark, sf001))
-    assert "ReadSchema: struct<CustomerID:bigint,InvoiceNo:string,Revenue:decimal(18,2)>" in plan
+    assert "ReadSchema: struct<CustomerID:bigint,Revenue:decimal(18,2)>" in plan
+    assert "ReadSchema: struct<CustomerID:bigint,InvoiceNo:string>" in plan
     assert "TakeOrderedAndProject" in plan
+    # The tree lists parents first: receipts are counted above the join with the best accounts.
+    tree = plan.split("\n\n")[0]
+    assert tree.index("HashAggregate") < tree.index("BroadcastHashJoin")
     assert "partial_sum" in plan
 
 
