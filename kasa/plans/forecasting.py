@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kasa.operators import comparison
 from kasa.operators import forecast as fc
 from kasa.operators.evaluation import regression_metrics
 from kasa.operators.series import daily_revenue, feature_table, latest_days
@@ -159,3 +160,8 @@ def category_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
     kept = features.withColumn("_days", days).where(F.col("_days") >= 2).drop("_days").cache()
     holdout = _published(spark, "category_holdout", fc.category_holdout(kept), kept)
     return regression_metrics(holdout, label="Revenue", prediction="Prediction", keys=["Category"])
+
+
+def forecaster_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout scores of lags, holiday flags and boosted trees against the forest."""
+    return comparison.forecaster_comparison(daily_revenue(read_sales_archive(spark, folder)))

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kasa.operators import quality, reports
+from kasa.operators import customers, quality, receipts, reports
+from kasa.operators.cleaning import clean_receipt_lines
 from kasa.schema import MONEY_SUM
-from kasa.sources.tables import read_sales_archive
+from kasa.session import new_location
+from kasa.sources.storage import read_stored, replace_table
+from kasa.sources.tables import read_receipt_lines, read_sales_archive, read_table
+
+log = logging.getLogger(__name__)
 
 
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,6 +86,35 @@ def sales_table_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.sales_table_check(_sales(spark, folder))
 
 
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and revenue scores of every account, for addressing groups of customers."""
+    location = new_location(spark, "customer_activity")
+    replace_table(customers.customer_activity(_sales(spark, folder)), location)
+    return customers.customer_segments(read_stored(spark, location))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers keep buying in the months after their first purchase."""
+    return customers.customer_retention(_sales(spark, folder))
+
+
+def category_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Which categories are bought together more often than chance."""
+    return receipts.category_affinity(_sales(spark, folder))
+
+
+def receipt_return_netting(spark: SparkSession, folder: str) -> DataFrame:
+    """Each receipt's revenue after returns; slips that change no receipt go to a table of their own."""
+    slips = read_table(spark, folder, "return_slips")
+    location = new_location(spark, "receipt_revenue")
+    replace_table(receipts.receipt_revenue(clean_receipt_lines(read_receipt_lines(spark, folder))), location)
+    sold = read_stored(spark, location)
+    unmatched = new_location(spark, "unmatched_returns")
+    replace_table(receipts.unmatched_returns(sold, slips), unmatched)
+    log.info("return slips that change no receipt are in %s", unmatched)
+    return receipts.net_of_returns(sold, slips)
+
+
 # The same results as DuckDB SQL (tables as views under their names), for the tests.
 
 TOP_CATEGORIES_SQL = """
@@ -126,3 +162,50 @@ UNION ALL SELECT 'revenue_present', CAST(COUNT(*) FILTER (WHERE Revenue IS NULL)
 UNION ALL SELECT 'quantity_positive', CAST(COUNT(*) FILTER (WHERE Quantity <= 0) AS BIGINT) FROM sales_archive
 UNION ALL SELECT 'revenue_positive', CAST(COUNT(*) FILTER (WHERE Revenue <= 0) AS BIGINT) FROM sales_archive
 """
+
+CUSTOMER_SEGMENTS_SQL = """
+WITH a AS (
+  SELECT CustomerID, CAST((SELECT MAX(CAST(InvoiceDate AS DATE)) FROM sales_archive) - MAX(CAST(InvoiceDate AS DATE)) AS INTEGER) AS Recency_Days,
+         COUNT(DISTINCT InvoiceNo) AS InvoiceCount, CAST(SUM(Revenue) AS DECIMAL(28,2)) AS TotalRevenue
+  FROM sales_archive GROUP BY CustomerID)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY Recency_Days DESC) - 1) // (SELECT COUNT(*) FROM a) AS INTEGER) AS Recency_Score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY InvoiceCount) - 1) // (SELECT COUNT(*) FROM a) AS INTEGER) AS Frequency_Score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY TotalRevenue) - 1) // (SELECT COUNT(*) FROM a) AS INTEGER) AS Monetary_Score
+FROM a
+"""
+
+CUSTOMER_RETENTION_SQL = """
+WITH lines AS (
+  SELECT CustomerID, Revenue, CAST(date_trunc('month', InvoiceDate) AS DATE) AS m FROM sales_archive),
+firsts AS (SELECT CustomerID, MIN(m) AS c FROM lines GROUP BY CustomerID),
+sizes AS (SELECT c, COUNT(*) AS n FROM firsts GROUP BY c)
+SELECT c AS Cohort_Month, CAST(date_diff('month', c, m) AS INTEGER) AS Months_Since, n AS Cohort_Size,
+       COUNT(DISTINCT CustomerID) AS Active_Customers, COUNT(DISTINCT CustomerID) / n AS Retention,
+       CAST(SUM(Revenue) AS DECIMAL(28,2)) AS Revenue
+FROM lines JOIN firsts USING (CustomerID) JOIN sizes USING (c) GROUP BY c, m, n
+"""
+
+CATEGORY_AFFINITY_SQL = """
+WITH held AS (
+  SELECT DISTINCT InvoiceNo, Category FROM sales_archive WHERE InvoiceNo IS NOT NULL AND Category IS NOT NULL),
+single AS (SELECT Category, COUNT(*) AS n FROM held GROUP BY Category),
+pairs AS (
+  SELECT a.Category AS A, b.Category AS B, COUNT(*) AS n
+  FROM held a JOIN held b ON a.InvoiceNo = b.InvoiceNo AND a.Category < b.Category GROUP BY ALL)
+SELECT A AS Category_A, B AS Category_B, p.n AS Receipts_Together, sa.n AS Receipts_A, sb.n AS Receipts_B,
+       CAST(p.n AS DOUBLE) * (SELECT COUNT(DISTINCT InvoiceNo) FROM held) / (CAST(sa.n AS DOUBLE) * sb.n) AS Lift
+FROM pairs p JOIN single sa ON sa.Category = A JOIN single sb ON sb.Category = B
+"""
+
+RECEIPT_RETURN_NETTING_SQL = """
+WITH sold AS (
+  SELECT document_no AS InvoiceNo, CAST(SUM(CAST(net_tl AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS GrossRevenue
+  FROM receipt_lines
+  WHERE cari_kod IS NOT NULL AND tarih IS NOT NULL AND net_adet > 0 AND net_tl > 0 AND NOT isnan(net_tl)
+    AND document_no IS NOT NULL GROUP BY 1),
+refunds AS (
+  SELECT asil_document_no AS InvoiceNo, COUNT(*) AS n, SUM(iade_tl) AS tl FROM return_slips WHERE iade_tl > 0 GROUP BY 1)
+SELECT InvoiceNo, GrossRevenue, COALESCE(n, 0) AS ReturnCount, CAST(COALESCE(tl, 0) AS DECIMAL(28,2)) AS ReturnedRevenue,
+       CAST(GrossRevenue - COALESCE(tl, 0) AS DECIMAL(28,2)) AS NetRevenue
+FROM sold LEFT JOIN refunds USING (InvoiceNo)
+"""

@@ -66,3 +66,25 @@ def observe_counts(df: DataFrame, name: str, **conditions: Column) -> tuple[Data
     metrics = [F.count(F.lit(1)).alias("rows")]
     metrics += [F.count_if(cond).alias(key) for key, cond in conditions.items()]
     return df.observe(observation, *metrics), observation
+
+
+# The partition column of a sales table stored by calendar month of InvoiceDate.
+MONTH = "Month"
+
+
+def merge_months(sales: DataFrame, path: str) -> None:
+    """Bring sales lines into the monthly table at ``path``: their months are replaced, others stay.
+
+    Only the delivered months are written.  They are swapped in when the whole
+    job has succeeded, so a failed merge leaves the table as it was, and merging
+    the same lines again changes nothing.  The first merge creates the table.
+    """
+    month = F.trunc(F.to_date("InvoiceDate"), "month")
+    # Rebalancing gives small months one file and splits large ones over several tasks.
+    laid_out = sales.withColumn(MONTH, month).hint("rebalance", F.col(MONTH))
+    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
+
+
+def read_months(spark: SparkSession, path: str) -> DataFrame:
+    """Read a monthly table without its partition column."""
+    return spark.read.parquet(path).drop(MONTH)

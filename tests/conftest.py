@@ -61,7 +61,7 @@ def odd(data_root: Path) -> str:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the project's tables registered as views under their names."""
     con = duckdb.connect()
-    for table in ("receipt_lines", "sales_archive", "workbooks"):
+    for table in ("receipt_lines", "return_slips", "sales_archive", "workbooks"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
     return con
 

@@ -27,6 +27,10 @@ CASES = [
     (reporting.gender_report_sql, reporting.REVENUE_BY_GENDER_SQL),
     (reporting.revenue_reconciliation, reporting.REVENUE_RECONCILIATION_SQL),
     (reporting.sales_table_check, reporting.SALES_TABLE_CHECK_SQL),
+    (reporting.customer_segments, reporting.CUSTOMER_SEGMENTS_SQL),
+    (reporting.customer_retention, reporting.CUSTOMER_RETENTION_SQL),
+    (reporting.category_affinity, reporting.CATEGORY_AFFINITY_SQL),
+    (reporting.receipt_return_netting, reporting.RECEIPT_RETURN_NETTING_SQL),
     (timeseries.daily_revenue, timeseries.DAILY_REVENUE_SQL),
     (timeseries.daily_revenue_filled, timeseries.DAILY_REVENUE_FILLED_SQL),
     (timeseries.calendar_features, timeseries.CALENDAR_FEATURES_SQL),
