@@ -170,23 +170,29 @@ class Scorer:
 
 
 def train(documents: DataFrame, sample: int = TRAINING_SAMPLE) -> Scorer:
-    """Estimate the labellers on all texts and fit the scorer on ``sample`` of them (the first in hash order)."""
+    """Estimate the labellers on all texts and fit the scorer on ``sample`` of them (the first ids in hash order).
+
+    Rows that repeat an id count once in the sample, however many there are.
+    """
     patterns = vote_patterns(documents).checkpoint()
     counts = patterns.groupBy("pattern").count().toArrow()  # at most 3^8 rows
     pattern = counts.column("pattern").to_numpy()
     model = LabelModel.fit(pattern, counts.column("count").to_numpy())
-    chosen = patterns.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).dropDuplicates(["doc_id"])
+    by_id = patterns.where("doc_id is not null").groupBy("doc_id").agg(F.min("pattern").alias("pattern"))
+    chosen = by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             bucket, begin, end = trigrams(Texts.of(batch.column("text")))
             found = [np.unique(bucket[a:b], return_counts=True) for a, b in zip(begin, end)]
             shares = [(n / (n.sum() + NEUTRAL_TRIGRAMS)).astype(np.float32) for _, n in found]
-            columns = [batch.column("pattern"), pa.array([b for b, _ in found], pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["pattern", "buckets", "shares"])
+            lists = [pa.array([b for b, _ in found], pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("pattern"), *lists], names=["doc_id", "pattern", "buckets", "shares"])
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id").select("pattern", "text")
-    rows = texts.mapInArrow(features, "pattern long, buckets array<int>, shares array<float>").toArrow().combine_chunks()
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "pattern", "text")
+    found = texts.mapInArrow(features, "doc_id long, pattern long, buckets array<int>, shares array<float>")
+    once = found.groupBy("doc_id").agg(F.min(F.struct("pattern", "buckets", "shares")).alias("row"))
+    rows = once.orderBy("doc_id").select("row.*").toArrow().combine_chunks()
     buckets, shares = (rows.column(name).combine_chunks() for name in ("buckets", "shares"))
     lengths = buckets.value_lengths().to_numpy(zero_copy_only=False)
     good = model.good(rows.column("pattern").to_numpy())

@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kasa.llm import maxent, perplexity, weak_labels
@@ -46,6 +47,14 @@ def test_classifier_learns_from_votes(mixed_quality):
     assert all(kept[i] == (i % 10 != 0) for i in range(300))
 
 
+def test_a_repeated_id_does_not_crowd_out_other_texts(documents):
+    rows = [(i, _junk(i) if i % 10 == 0 else _prose(i)) for i in range(300)]
+    table = documents(rows + [(7, _prose(k)) for k in range(600)])
+    scorer = weak_labels.train(table, sample=300)
+    texts = weak_labels.Texts.of(pa.array([text for _, text in rows]))
+    assert [good >= weak_labels.MIN_SCORE for good in scorer.good(texts)] == [i % 10 != 0 for i in range(300)]
+
+
 def test_language_model_beats_unigrams_on_held_out_texts(documents):
     # Every word follows from the one before it, which single-word counts cannot know.
     chain = ["alpha", "bravoing", "charlieed", "deltaous", "echoly"]
