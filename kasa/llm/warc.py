@@ -243,7 +243,8 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES) -
     """Records of web pages (``page_id``, ``url``, ``html``); null html is empty.
 
     Of pages with the same html of at least ``min_revisit_bytes``, the one with
-    the largest id is the response that the others refer to.
+    the largest id is the response that the others refer to.  A page without an
+    id is always a response.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     records = pages.select("page_id", F.col("url").alias("target_uri"), payload.alias("payload"))
@@ -252,7 +253,7 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES) -
     latest = large.groupBy("payload_digest").agg(F.max("page_id").alias("latest"), F.count(F.lit(1)).alias("n"))
     joined = records.join(latest.where("n > 1").drop("n"), "payload_digest", "left")
     return joined.select(
-        F.concat(F.lit(RECORD_ID), F.col("page_id").cast("string")).alias("record_id"), "target_uri", "payload", "payload_digest",
+        F.concat(F.lit(RECORD_ID), F.coalesce(F.col("page_id").cast("string"), F.lit(""))).alias("record_id"), "target_uri", "payload", "payload_digest",
         F.when(F.col("latest") != F.col("page_id"), F.concat(F.lit(RECORD_ID), F.col("latest").cast("string"))).alias("refers_to"),
     )
 
@@ -260,7 +261,7 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES) -
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, then read the packages back: size, digest and type of each page's record."""
     packages = write_packages(page_records(read_table(spark, folder, "pages")), new_location(spark, "archives"))
-    page = lambda column: F.substring(column, len(RECORD_ID) + 1, 20).cast("long")
+    page = lambda column: F.nullif(F.substring(column, len(RECORD_ID) + 1, 20), F.lit("")).cast("long")
     return read_packages(packages).select(
         page("record_id").alias("page_id"), "payload_bytes",
         F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"),

@@ -30,6 +30,14 @@ def test_pages_survive_and_copies_refer_to_the_largest_id(spark, scratch):
     assert found["urn:page:1"].target_uri == "http://a/%20b%0D%0A"
 
 
+def test_pages_without_an_id_are_responses(spark, tmp_path):
+    html = "<p>long</p>" * 200
+    rows = [(None, None, html), (None, "u", html), (3, "u", html), (4, "u", html)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = [(r.page_id, r.record_type, r.refers_to) for r in warc.archive_pages(spark, str(tmp_path)).collect()]
+    assert sorted(found, key=str) == [(3, "revisit", 4), (4, "response", None), (None, "response", None), (None, "response", None)]
+
+
 def test_no_pages_give_no_records(spark, scratch):
     assert _round_trip(spark, scratch, []) == {}
 
