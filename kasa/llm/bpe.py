@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import base64
 import os
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
-from itertools import chain
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ SPLIT_PATTERN = (
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 MAX_KNOWN_WORDS = 200_000
 RANKS_AT_ONCE = 512
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 2 << 20
 ROWS_AT_ONCE = 500
 
 
@@ -138,7 +139,7 @@ def _index(entries: np.ndarray, places: dict[int, list[np.ndarray]], waiting: li
 class TextEncoder:
     """Ids of whole texts; each word is merged once and then remembered.
 
-    The memory is emptied when it would pass ``MAX_KNOWN_WORDS``.
+    The memory is emptied once it has passed ``MAX_KNOWN_WORDS``.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -147,30 +148,33 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[str, int] = {}
+        # Looking up a new word gives it the next number.
+        self._known: defaultdict[str, int] = defaultdict(count().__next__)
         self._ids = np.zeros(0, dtype=np.int32)
         self._bounds = np.zeros(1, dtype=np.int64)
 
+    def _words(self, text: str | None) -> np.ndarray:
+        """The number of each word of a text; only the numbers outlive the call."""
+        pieces = self._split(text) if text else []
+        return np.fromiter(map(self._known.__getitem__, pieces), dtype=np.int32, count=len(pieces))
+
     def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the bounds of each text in it."""
-        pieces = [self._split(text) if text else [] for text in texts]
-        distinct = set().union(*pieces)
-        new = distinct.difference(self._known)
-        if len(self._known) + len(new) > MAX_KNOWN_WORDS:
+        if len(self._known) > MAX_KNOWN_WORDS:
             self._forget()
-            new = distinct
-        words = list(new)
-        ids, bounds = self._replay.encode([word.encode() for word in words])
-        self._known.update(zip(words, range(len(self._known), len(self._known) + len(words))))
+        merged = len(self._known)
+        numbers = [np.zeros(0, dtype=np.int32), *map(self._words, texts)]
+        ids, bounds = self._replay.encode([word.encode() for word in islice(self._known, merged, None)])
         self._bounds = np.append(self._bounds, bounds[1:] + len(self._ids))
         self._ids = np.append(self._ids, ids)
 
-        total = sum(map(len, pieces))
-        word = np.fromiter(map(self._known.__getitem__, chain.from_iterable(pieces)), dtype=np.int64, count=total)
+        word = np.concatenate(numbers)
         begin, length = self._bounds[word], np.diff(self._bounds)[word]
         ends = np.append(0, np.cumsum(length))
-        ids = self._ids[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], length)]
-        return ids, ends[np.cumsum([0, *map(len, pieces)])]
+        places = np.repeat((begin - ends[:-1]).astype(np.int32), length)
+        places += np.arange(len(places), dtype=np.int32)
+        ids = self._ids[places]
+        return ids, ends[np.cumsum(list(map(len, numbers)))]
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
