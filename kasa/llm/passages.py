@@ -3,8 +3,8 @@
 Runs of five words are hashed and a spread-out choice of them (the smallest
 hash of every eight neighbours) serves as seeds; any twelve equal words hold one.
 Each seed is joined with its first occurrence in the corpus.  In each document,
-seeds that follow each other in the same earlier document are chained: a Fenwick
-tree finds the best predecessor, with a cost for gaps.  The chains are then
+seeds that follow each other in the same earlier document are chained, each to
+the best predecessor within reach, with a cost for gaps.  The chains are then
 aligned word by word, which closes the gaps and finds their exact ends.
 
 The first document of a passage (by ``doc_id``) is never named for it, so what
@@ -111,28 +111,30 @@ def best_chains(x: np.ndarray, y: np.ndarray, size: np.ndarray) -> list[list[int
 
     Match k covers ``size[k]`` words from word ``x[k]`` of one document and
     ``y[k]`` of the other; matches come sorted by ``x``.  The predecessor of each
-    match is the one with the best score less the cost of the gap; since that
-    cost is a sum over both documents, it is a prefix maximum over ``y``.
+    match is the best one that ends at most ``MAX_GAP`` words before it in both
+    documents, by the words its chain covers less the cost of the gaps.
     """
-    places = np.unique(y)
-    rank = np.searchsorted(places, y) + 1
-    tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(places) + 1)
-    chain_of, chains = [0] * len(x), []
+    x, y, size = x.tolist(), y.tolist(), size.tolist()
+    score, before, near = [float(n) for n in size], [-1] * len(x), []
     for k in range(len(x)):
-        best, at = (-np.inf, -1), int(rank[k]) - 1
-        while at > 0:
-            best, at = max(best, tree[at]), at & (at - 1)
-        score, before = best[0] - GAP_COST * (x[k] + y[k]), best[1]
-        near = before >= 0 and max(x[k] - x[before] - size[before], y[k] - y[before] - size[before]) <= MAX_GAP
-        if near and score > 0 and chains[chain_of[before]][-1] == before:
-            chain_of[k] = chain_of[before]
-            chains[chain_of[k]].append(k)
-        else:
-            score, chain_of[k] = 0.0, len(chains)
-            chains.append([k])
-        entry, at = (score + size[k] + GAP_COST * (x[k] + y[k] + 2 * size[k]), k), int(rank[k])
-        while at < len(tree):
-            tree[at], at = max(tree[at], entry), at + (at & -at)
+        near = [b for b in near if x[k] - x[b] - size[b] <= MAX_GAP]
+        for b in near:
+            gaps = x[k] - x[b] - size[b], y[k] - y[b] - size[b]
+            rises = x[b] < x[k] and y[b] < y[k] and min(gaps) + size[k] > 0
+            if rises and gaps[1] <= MAX_GAP:
+                total = score[b] + size[k] + min(*gaps, 0) - GAP_COST * sum(max(gap, 0) for gap in gaps)
+                if total > max(score[k], size[k]):
+                    score[k], before[k] = total, b
+        near.append(k)
+    chains, free = [], [True] * len(x)
+    for k in sorted(range(len(x)), key=lambda k: -score[k]):
+        chain = []
+        while k >= 0 and free[k]:
+            free[k] = False
+            chain.append(k)
+            k = before[k]
+        if chain:
+            chains.append(chain[::-1])
     return chains
 
 

@@ -68,6 +68,15 @@ def test_passages_with_changes_are_found_and_cut(documents):
     assert all(cut[i].text.split() == words for i, words in rows if i != 2)
 
 
+def test_a_changed_passage_after_a_long_equal_one_is_found(documents):
+    pick = random.Random(4)
+    equal, passage = _words(pick, 200), _words(pick, 60)
+    changed = [word for i in range(0, 60, 9) for word in [*passage[i : i + 9], "new"]][:-1]
+    rows = [(1, equal + _words(pick, 100) + passage), (2, equal + _words(pick, 100) + changed)]
+    found = passages.repeated_passages(documents([(i, " ".join(words)) for i, words in rows])).collect()
+    assert sorted((r.begin_word, r.end_word) for r in found) == [(0, 200), (300, 300 + len(changed))]
+
+
 def test_passages_of_odd_tables(documents, odd_rows):
     table = documents(odd_rows)
     assert {r.doc_id for r in passages.repeated_passages(table).collect()} == {6}
