@@ -2,11 +2,16 @@
 
 Runs of five words are hashed and a spread-out choice of them (the smallest
 hash of every eight neighbours) serves as seeds; any twelve equal words hold one.
+Runs of 25 words are chosen likewise, so that any fifty equal words hold one.
 Each seed is joined with its first occurrence in the corpus.  In each document,
 seeds that follow each other in the same earlier document are chained, each to
 the best predecessor within reach, with a cost for gaps.  The chains are then
 aligned word by word, which closes the gaps and finds their exact ends.
 
+The parts of a passage may first stand in different documents, none of which
+holds all of it.  So where a run of 25 words repeats, every run of fifty is
+joined with its first occurrence, too: fifty equal words are always found.
+
 The first document of a passage (by ``doc_id``) is never named for it, so what
 is cut elsewhere stays there.
 """
@@ -17,32 +22,35 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kasa.llm.text import Texts, mixed, slices
 from kasa.sources.tables import read_table
 
-SEED_WORDS = 5
-NEIGHBOURS = 8
 MIN_WORDS = 50
+SEED_WORDS = 5
+LONG_SEED_WORDS = MIN_WORDS // 2
+# How many neighbouring runs of each length one is chosen from.
+NEIGHBOURS = {SEED_WORDS: 8, LONG_SEED_WORDS: MIN_WORDS - LONG_SEED_WORDS + 1}
 MIN_SIMILARITY = 0.8
-MIN_PIECE = MIN_WORDS // 2
+MIN_CHAIN = 11
 MAX_GAP = 30
 GAP_COST = 0.1
 MARGIN = 40
 WORD_BYTES = 2
-BITMAP_BITS = 1 << 24
+BITMAP_BITS = 1 << 27
 PART_BITS = 1 << 15
 
 
-def seeds(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the chosen word runs of all rows, and the index of their first words."""
-    h, at = texts.windows(SEED_WORDS)
+def seeds(texts: Texts, size: int = SEED_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the chosen runs of ``size`` words of all rows, and the index of their first words."""
+    h, at = texts.windows(size)
     if not len(h):
         return h, at
     row = np.searchsorted(texts.rows, at, side="right")
-    width = min(NEIGHBOURS, len(h))
+    width = min(NEIGHBOURS[size], len(h))
     groups = np.lib.stride_tricks.sliding_window_view(mixed(h), width)
     within = row[: len(groups)] == row[width - 1 :]
     chosen = np.unique((np.arange(len(groups)) + groups.argmin(axis=1))[within])
@@ -52,50 +60,85 @@ def seeds(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return h[chosen], at[chosen]
 
 
-def seed_table(documents: DataFrame) -> DataFrame:
-    """``seed``, ``doc_id`` and ``at`` (index of the first word) of every chosen run, A-Z in lower case."""
+def whole_runs(texts: Texts, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first words of all runs of ``MIN_WORDS`` words whose chosen run of 25 is in the bitmap ``repeated``."""
+    h, at = seeds(texts, LONG_SEED_WORDS)
+    at = at[_holds(repeated, h)]
+    if not len(at):
+        return h[:0], at
+    # A run of fifty holds the chosen run if it begins at most 25 words before it.
+    change = np.bincount(np.maximum(at - MIN_WORDS + LONG_SEED_WORDS, 0), minlength=len(texts.starts) + 1)
+    change[: len(texts.starts) + 1] -= np.bincount(at + 1, minlength=len(texts.starts) + 1)
+    near = np.cumsum(change) > 0
+    h, at = texts.windows(MIN_WORDS)
+    return h[near[at]], at[near[at]]
+
+
+def seed_table(documents: DataFrame, repeated: Broadcast | None = None, whole: bool = False) -> DataFrame:
+    """``seed``, ``doc_id``, ``at`` (index of the first word) and ``size`` (words) of runs, A-Z in lower case.
+
+    These are the chosen runs of both lengths, only those in the bitmap
+    ``repeated`` if it is given, or with ``whole`` the runs of ``whole_runs``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             rows = Texts.of(batch.column("text"), lower=True)
-            h, at = seeds(rows)
-            row = np.searchsorted(rows.rows, at, side="right") - 1
-            columns = [pa.array(h.view(np.int64)), batch.column("doc_id").take(pa.array(row)), pa.array((at - rows.rows[row]).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, names=["seed", "doc_id", "at"])
-
-    return documents.select("doc_id", "text").mapInArrow(run, "seed long, doc_id long, at int")
-
+            for size in (MIN_WORDS,) if whole else (SEED_WORDS, LONG_SEED_WORDS):
+                h, at = whole_runs(rows, repeated.value) if whole else seeds(rows, size)
+                if repeated and not whole:
+                    known = _holds(repeated.value, h)
+                    h, at = h[known], at[known]
+                row = np.searchsorted(rows.rows, at, side="right") - 1
+                columns = [
+                    pa.array(h.view(np.int64)), batch.column("doc_id").take(pa.array(row)),
+                    pa.array((at - rows.rows[row]).astype(np.int32)), pa.array(np.full(len(h), size, dtype=np.int32)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["seed", "doc_id", "at", "size"])
+
+    return documents.select("doc_id", "text").mapInArrow(run, "seed long, doc_id long, at int, size int")
+
+
+def first_places(found: DataFrame) -> DataFrame:
+    """First occurrence (``other``, ``other_at``) of each ``seed`` that several documents hold."""
+    return (
+        found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
+        .where("first.doc_id != last").select("seed", F.col("first.doc_id").alias("other"), F.col("first.at").alias("other_at"))
+    )
 
-def _bit(doc_id: str) -> Column:
-    """A document's place in a bitmap, from 1 to ``BITMAP_BITS``."""
-    return F.pmod(F.xxhash64(doc_id), F.lit(BITMAP_BITS)) + 1
 
+def bitmap_of(values: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which the place of every value (a hash, the only column) is set.
 
-def bitmap_of(ids: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size in which the place of every ``doc_id`` is set."""
+    Others may share a place, so what it holds has to be checked afterwards.
+    """
+    place = F.col(values.columns[0]).bitwiseAND(F.lit(BITMAP_BITS - 1)) + 1
     parts = (
-        ids.select(_bit("doc_id").alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
+        values.select(place.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).toLocalIterator()
     )
-    bits = np.zeros(BITMAP_BITS + PART_BITS, dtype=bool)
+    bits = np.zeros(BITMAP_BITS // 8, dtype=np.uint8)
     for row in parts:
-        # Parts and places are both counted from 1.
-        found = np.unpackbits(np.frombuffer(row["bits"], dtype=np.uint8), bitorder="little")
-        begin = (row["part"] - 1) * PART_BITS + 1
-        bits[begin : begin + PART_BITS] = found
-    return np.packbits(bits)
+        # Parts are counted from 1.
+        begin = (row["part"] - 1) * PART_BITS // 8
+        bits[begin : begin + PART_BITS // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return bits
+
+
+def _holds(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes.view(np.int64) & (BITMAP_BITS - 1)
+    return (bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def word_codes(documents: DataFrame, wanted: np.ndarray) -> DataFrame:
     """The words of each wanted document as 16-bit codes in one binary value, small enough to move.
 
-    ``wanted`` is a bitmap of ids; a few other documents may come along.
+    ``wanted`` is a bitmap of hashed ids; a few other documents may come along.
     """
     shared = documents.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(shared.value).astype(bool)
-        chosen = (batch.filter(pa.array(bits[batch.column("bit").to_numpy()])) for batch in batches)
+        chosen = (batch.filter(pa.array(_holds(shared.value, batch.column("hash").to_numpy()))) for batch in batches)
         for batch in slices(chosen, "text"):
             rows = Texts.of(batch.column("text"), lower=True)
             data = pa.py_buffer((rows.word_hashes >> np.uint64(48)).astype(np.uint16).tobytes())
@@ -103,7 +146,7 @@ def word_codes(documents: DataFrame, wanted: np.ndarray) -> DataFrame:
             codes = pa.BinaryArray.from_buffers(pa.binary(), batch.num_rows, [None, offsets, data])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), codes], names=["doc_id", "words"])
 
-    return documents.select("doc_id", "text", _bit("doc_id").alias("bit")).mapInArrow(run, "doc_id long, words binary")
+    return documents.select("doc_id", "text", F.xxhash64("doc_id").alias("hash")).mapInArrow(run, "doc_id long, words binary")
 
 
 def best_chains(x: np.ndarray, y: np.ndarray, size: np.ndarray) -> list[list[int]]:
@@ -138,18 +181,33 @@ def best_chains(x: np.ndarray, y: np.ndarray, size: np.ndarray) -> list[list[int
     return chains
 
 
-def chain_matches(doc: np.ndarray, other: np.ndarray, x: np.ndarray, y: np.ndarray) -> Iterator[tuple[int, int, int, int, int, int]]:
-    """Chains among the seed matches of many documents: ``doc``, ``other``, then begin and end in each."""
-    order = np.lexsort((x, other, doc))
-    doc, other, x, y = doc[order], other[order], x[order], y[order]
+def chain_matches(
+    doc: np.ndarray, other: np.ndarray, x: np.ndarray, y: np.ndarray, words: np.ndarray
+) -> Iterator[tuple[int, int, int, int, int, int]]:
+    """Chains among the seed matches of many documents: ``doc``, ``other``, then begin and end in each.
+
+    ``words`` is the length of each seed.  Runs of ``MIN_WORDS`` are passages as
+    they are: those that overlap are joined, but not chained with others.
+    """
+    whole = words == MIN_WORDS
+    for chosen in (whole, ~whole):
+        if chosen.any():
+            yield from _chains(*(values[chosen] for values in (doc, other, x, y, words)))
+
+
+def _chains(doc: np.ndarray, other: np.ndarray, x: np.ndarray, y: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, int, int, int, int, int]]:
+    whole = words[0] == MIN_WORDS
+    order = np.lexsort((x, x - y, other, doc) if whole else (x, other, doc))
+    doc, other, x, y, words = doc[order], other[order], x[order], y[order], words[order]
     pair = np.append(True, (np.diff(doc) != 0) | (np.diff(other) != 0))
     # Neighbouring seeds at an equal distance in both documents are one match.
     first = np.flatnonzero(pair | np.append(True, (np.diff(x - y) != 0) | (np.diff(x) > MAX_GAP)))
-    size = x[np.append(first[1:], len(x)) - 1] + SEED_WORDS - x[first]
+    size = np.maximum.reduceat(x + words, first) - x[first]
     groups = np.append(np.flatnonzero(pair[first]), len(first))
     doc, other, x, y = doc[first], other[first], x[first], y[first]
     for begin, end in zip(groups, groups[1:]):
-        chains = [[0]] if end - begin == 1 else best_chains(x[begin:end], y[begin:end], size[begin:end])
+        alone = whole or end - begin == 1
+        chains = [[k] for k in range(end - begin)] if alone else best_chains(x[begin:end], y[begin:end], size[begin:end])
         for chain in chains:
             a, b = begin + chain[0], begin + chain[-1]
             yield doc[a], other[a], x[a], x[b] + size[b], y[a], y[b] + size[b]
@@ -208,28 +266,29 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
     One row per passage: ``doc_id``, the words it covers (``begin_word`` up to,
     not with, ``end_word``), ``n_words``, and ``earlier_doc_ids``, where its parts
-    stand.  Differences are allowed while four of five words are equal.  A seed
+    stand.  Each part is ``MIN_WORDS`` or longer and stands in one earlier document.
+    Differences are allowed while four of five words are equal.  A run of words
     that many documents share is joined with its first occurrence only, so a
     passage costs as much as its occurrences, not their pairs.  Null and empty
     texts have no passages; rows that repeat an id count as one document, and
     repeats within one document are left alone.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    found = seed_table(documents)
-    first = (
-        found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-        .where("first.doc_id != last").select("seed", F.col("first.doc_id").alias("other"), F.col("first.at").alias("other_at"))
+    first = first_places(seed_table(documents)).checkpoint()
+    repeated = documents.sparkSession.sparkContext.broadcast(bitmap_of(first.select("seed")))
+    whole = seed_table(documents, repeated, whole=True)
+    matches = (
+        seed_table(documents, repeated).join(first, "seed").unionByName(whole.join(first_places(whole), "seed")).where("doc_id != other")
     )
-    matches = found.join(first, "seed").where("doc_id != other")
-    by_document = matches.groupBy("doc_id").agg(F.collect_list(F.struct("other", "at", "other_at")).alias("matches"))
+    by_document = matches.groupBy("doc_id").agg(F.collect_list(F.struct("other", "at", "other_at", "size")).alias("matches"))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "other", "begin", "end", "other_begin", "other_end"]
         for batch in batches:
             lists = batch.column("matches")
             doc = np.repeat(batch.column("doc_id").to_numpy(), lists.value_lengths().to_numpy())
-            other, at, other_at = (c.to_numpy().astype(np.int64) for c in lists.flatten().flatten())
-            chains = [c for c in chain_matches(doc, other, at, other_at) if c[3] - c[2] >= MIN_PIECE - 2 * (NEIGHBOURS - 1)]
+            other, at, other_at, size = (c.to_numpy().astype(np.int64) for c in lists.flatten().flatten())
+            chains = [c for c in chain_matches(doc, other, at, other_at, size) if c[3] - c[2] >= MIN_CHAIN]
             if chains:
                 yield pa.RecordBatch.from_arrays([pa.array(np.array(c, dtype=np.int64)) for c in zip(*chains)], names=names)
 
@@ -239,7 +298,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         start = F.greatest(F.col(begin) - MARGIN, F.lit(0))
         return F.substring("words", (start * WORD_BYTES + 1).cast("int"), ((F.col(end) + MARGIN - start) * WORD_BYTES).cast("int"))
 
-    codes = word_codes(documents, bitmap_of(chains.select("doc_id").union(chains.select("other"))))
+    codes = word_codes(documents, bitmap_of(chains.select(F.explode(F.array(F.xxhash64("doc_id"), F.xxhash64("other"))))))
     pairs = (
         chains.join(codes, "doc_id").withColumn("mine", part("begin", "end")).drop("words")
         .join(codes.withColumnRenamed("doc_id", "other"), "other").withColumn("theirs", part("other_begin", "other_end"))
@@ -253,7 +312,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
                 mine, theirs = (np.frombuffer(row[side], dtype=np.uint16) for side in ("mine", "theirs"))
                 start = max(row["begin"] - MARGIN, 0)
                 for begin, end, _ in align(mine, theirs, row["begin"] - start, min(row["other_begin"], MARGIN)):
-                    if end - begin >= MIN_PIECE:
+                    if end - begin >= MIN_WORDS:
                         out.append((row["doc_id"], row["other"], start + begin, start + end))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["doc_id", "other", "begin", "end"])
@@ -265,7 +324,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         pieces.withColumn("passage", F.sum(apart.cast("int")).over(in_order))
         .groupBy("doc_id", "passage")
         .agg(F.min("begin").alias("begin_word"), F.max("end").alias("end_word"), F.array_sort(F.collect_set("other")).alias("earlier_doc_ids"))
-        .withColumn("n_words", F.col("end_word") - F.col("begin_word")).where(F.col("n_words") >= MIN_WORDS)
+        .withColumn("n_words", F.col("end_word") - F.col("begin_word"))
         .select("doc_id", "begin_word", "end_word", "n_words", "earlier_doc_ids")
     )
 

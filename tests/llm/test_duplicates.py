@@ -77,6 +77,16 @@ def test_a_changed_passage_after_a_long_equal_one_is_found(documents):
     assert sorted((r.begin_word, r.end_word) for r in found) == [(0, 200), (300, 300 + len(changed))]
 
 
+def test_fifty_equal_words_are_found_in_one_earlier_document_only(documents):
+    pick = random.Random(6)
+    passage, apart = _words(pick, 50), _words(pick, 60)
+    around = lambda words: _words(pick, 40) + words + _words(pick, 40)
+    parts = [passage[:24], passage[24:], passage, passage, apart[:30], apart[30:], apart]
+    table = documents([(i, " ".join(around(words))) for i, words in enumerate(parts, 1)])
+    found = passages.repeated_passages(table).collect()
+    assert [(r.doc_id, r.begin_word, r.end_word, r.earlier_doc_ids) for r in found] == [(4, 40, 90, [3])]
+
+
 def test_passages_of_odd_tables(documents, odd_rows):
     table = documents(odd_rows)
     assert {r.doc_id for r in passages.repeated_passages(table).collect()} == {6}
