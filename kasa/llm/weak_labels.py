@@ -3,8 +3,8 @@
 Each labeller looks at one trait of a text and votes good, bad or not at all.
 Expectation-maximisation over the counts of all vote patterns estimates how
 often each labeller is right, and so how likely each pattern is a good text.
-These likelihoods train a linear scorer on hashed byte trigrams, which then
-judges every text.
+These likelihoods train a linear scorer on hashed byte trigrams and on how much
+of a text repeats itself, which trigrams do not show.  It then judges every text.
 """
 
 from __future__ import annotations
@@ -29,6 +29,11 @@ GRADIENT_STEPS = 200
 FEATURE_SCALE = 30.0
 MIN_LABELLED_WORDS = 50
 NEUTRAL_TRIGRAMS = 100
+REPEAT_LEVELS = np.array([0.05, 0.1, 0.2, 0.3, 0.5])
+REPEAT_FEATURES = 3 * len(REPEAT_LEVELS)
+# Against the many trigrams, which can tell the sampled texts apart by their words alone.
+REPEAT_SCALE = 3.0
+MIN_LINES = 10
 
 _CAPITAL = np.zeros(256, dtype=bool)
 _CAPITAL[65:91] = True
@@ -135,9 +140,20 @@ def trigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (code * np.uint32(2654435761)) >> np.uint32(18), begin, np.maximum(texts.offsets[1:] - 2, begin)
 
 
+def repetition(texts: Texts) -> np.ndarray:
+    """Which of ``REPEAT_LEVELS`` each text (rows) exceeds with its repeated runs of three and eight words, and lines.
+
+    Short texts count as if they had 50 words and ten lines.
+    """
+    words = np.maximum(np.diff(texts.rows), MIN_LABELLED_WORDS)
+    lines = np.maximum(texts.count_of(b"\n") + 1, MIN_LINES)
+    shares = np.stack([texts.repeated_words(3) / words, texts.repeated_words(8) / words, texts.repeated_lines() / lines], axis=1)
+    return (shares[:, :, None] > REPEAT_LEVELS).reshape(len(words), REPEAT_FEATURES)
+
+
 @dataclass
 class Scorer:
-    """A linear model of the trigram shares of a text.
+    """A linear model of the trigram shares and the repetition of a text; the weights of the latter come last.
 
     Each text counts as if it had some more trigrams of no weight, so that a few
     words alone cannot condemn it.
@@ -151,24 +167,35 @@ class Scorer:
         bucket, begin, end = trigrams(texts)
         total = np.append(0.0, np.cumsum(self.weights[bucket]))
         mean = (total[end] - total[begin]) / (end - begin + NEUTRAL_TRIGRAMS)
-        return 1 / (1 + np.exp(-np.clip(mean * FEATURE_SCALE + self.bias, -500, 500)))
+        z = mean * FEATURE_SCALE + REPEAT_SCALE * (repetition(texts) @ self.weights[BUCKETS:]) + self.bias
+        return 1 / (1 + np.exp(-np.clip(z, -500, 500)))
 
     @classmethod
     def fit(cls, rows: np.ndarray, buckets: np.ndarray, shares: np.ndarray, good: np.ndarray) -> Scorer:
         """Logistic regression on soft labels; the k-th share belongs to text ``rows[k]``."""
         x = shares * FEATURE_SCALE
-        weights, speed = np.zeros(BUCKETS), np.full(BUCKETS, 1e-8)
+        weights, speed = np.zeros(BUCKETS + REPEAT_FEATURES), np.full(BUCKETS + REPEAT_FEATURES, 1e-8)
         bias = float(np.log((good.sum() + 1) / ((1 - good).sum() + 1)))
         for _ in range(GRADIENT_STEPS if len(good) else 0):
             z = np.bincount(rows, weights[buckets] * x, minlength=len(good)) + bias
             miss = (1 / (1 + np.exp(-np.clip(z, -500, 500))) - good) / len(good)
-            slope = np.bincount(buckets, x * miss[rows], minlength=BUCKETS)
+            slope = np.bincount(buckets, x * miss[rows], minlength=len(weights))
             speed += slope**2
             weights -= slope / np.sqrt(speed)
             bias -= miss.sum()
         return cls(weights, bias)
 
 
+def text_features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The weights that each text uses, and their shares."""
+    bucket, begin, end = trigrams(texts)
+    for a, b, repeats in zip(begin, end, repetition(texts)):
+        found, n = np.unique(bucket[a:b], return_counts=True)
+        levels = BUCKETS + np.flatnonzero(repeats)
+        shares = np.append(n / (n.sum() + NEUTRAL_TRIGRAMS), np.full(len(levels), REPEAT_SCALE / FEATURE_SCALE))
+        yield np.append(found, levels).astype(np.int32), shares.astype(np.float32)
+
+
 def train(documents: DataFrame, sample: int = TRAINING_SAMPLE) -> Scorer:
     """Estimate the labellers on all texts and fit the scorer on ``sample`` of them (the first ids in hash order).
 
@@ -183,10 +210,8 @@ def train(documents: DataFrame, sample: int = TRAINING_SAMPLE) -> Scorer:
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            bucket, begin, end = trigrams(Texts.of(batch.column("text")))
-            found = [np.unique(bucket[a:b], return_counts=True) for a, b in zip(begin, end)]
-            shares = [(n / (n.sum() + NEUTRAL_TRIGRAMS)).astype(np.float32) for _, n in found]
-            lists = [pa.array([b for b, _ in found], pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))]
+            buckets, shares = zip(*text_features(Texts.of(batch.column("text"))))
+            lists = [pa.array(buckets, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("pattern"), *lists], names=["doc_id", "pattern", "buckets", "shares"])
 
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "pattern", "text")

@@ -47,6 +47,16 @@ def test_classifier_learns_from_votes(mixed_quality):
     assert all(kept[i] == (i % 10 != 0) for i in range(300))
 
 
+def test_ordinary_words_that_repeat_themselves_are_dropped(documents):
+    # Made-up texts: each bad one says the same few ordinary lines over and over.
+    pick = random.Random(3)
+    prose = lambda n: " ".join(f"{pick.choice('bdfgklmnprst')}{pick.choice('aeiou')}{pick.choice('bdfgklmnprst')}{pick.choice('aeiou')}" for _ in range(n))
+    rows = [(i, "\n".join([prose(12), prose(12)] * 6 if i % 10 == 0 else [prose(12) for _ in range(12)])) for i in range(600)]
+    # Most texts are new to the scorer, so it cannot know them by their words.
+    good = weak_labels.train(documents(rows), sample=200).good(weak_labels.Texts.of(pa.array([text for _, text in rows])))
+    assert [i for i in range(600) if (good[i] >= weak_labels.MIN_SCORE) != (i % 10 != 0)] == []
+
+
 def test_a_repeated_id_does_not_crowd_out_other_texts(documents):
     rows = [(i, _junk(i) if i % 10 == 0 else _prose(i)) for i in range(300)]
     table = documents(rows + [(7, _prose(k)) for k in range(600)])
