@@ -32,8 +32,10 @@ HELD_SHARE = 80
 SCORE_SCALE = 2_000_000
 PER_LANGUAGE = 2000
 SHARDS = 3
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 2 << 20
+NAMED_AT_ONCE = 1 << 20
 PLACE_BITS = range(16, 27)
+NAME_SHIFTS = (0, 28)
 BITMAP_PART = 1 << 15
 NEVER = 255
 
@@ -55,17 +57,20 @@ class Pieces:
         self._language = batch.column("language").to_numpy().view(np.uint64)
 
     def keys(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """A hash of language and words for each phrase of ``size`` words, and its first word."""
+        """A hash of language and words for each phrase of ``size`` words, and its first word.
+
+        The two highest bits hold ``size`` less one.
+        """
         h, at = self.texts.windows(size)
-        return mixed(h ^ self._language[self.row[at]]), at
+        return mixed(h ^ self._language[self.row[at]]) >> np.uint64(2) | np.uint64(size - 1 << 62), at
 
     def phrase(self, at: int, size: int) -> bytes:
         words = zip(self.texts.starts[at : at + size], self.texts.ends[at : at + size])
         return b" ".join(self.texts.data[a:b].tobytes() for a, b in words)
 
 
-def _places(keys: np.ndarray, places: int) -> np.ndarray:
-    return (keys & np.uint64(places - 1)).astype(np.int64)
+def _places(keys: np.ndarray, places: int, shift: int = 0) -> np.ndarray:
+    return (keys >> np.uint64(shift) & np.uint64(places - 1)).astype(np.int64)
 
 
 def count_shard(shard: DataFrame, joined: Broadcast, scan: int, shards: int) -> DataFrame:
@@ -89,9 +94,9 @@ def count_shard(shard: DataFrame, joined: Broadcast, scan: int, shards: int) ->
     return shard.select("language", "text").mapInArrow(run, "key long, start int, n long")
 
 
-def places_of(keys: DataFrame, places: int) -> np.ndarray:
+def places_of(keys: DataFrame, places: int, shift: int = 0) -> np.ndarray:
     """Whether any ``key`` has each place; only bitmaps of a fixed total size reach the driver."""
-    place = F.col("key").bitwiseAND(F.lit(places - 1)) + 1
+    place = F.shiftrightunsigned("key", shift).bitwiseAND(F.lit(places - 1)) + 1
     parts = (
         keys.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect()
@@ -130,14 +135,17 @@ def frequent_phrases(shards: DataFrame, places: int, n_shards: int) -> DataFrame
     return counts.where(F.col("n") >= MIN_COUNT).select("key", "n")
 
 
-def named_phrases(shards: DataFrame, held: np.ndarray) -> DataFrame:
-    """Texts of the phrases of two words or more whose place is ``held``, and the number of words.
+def named_phrases(shards: DataFrame, counts: DataFrame, places: int) -> DataFrame:
+    """Texts of the phrases of two words or more in ``counts``, and the number of words.
 
     ``key``, ``lang``, ``phrase``, the keys of the two sides of each cut (``cuts``)
-    and of the shorter phrases inside (``inside``), once per slice of texts; rows
-    without ``key`` give the words of a language in ``n_words``.
+    and of the shorter phrases inside (``inside``), once per task or more often;
+    rows without ``key`` give the words of a language in ``n_words``.  Tasks find
+    the phrases by two hashed places, so a few others come along.
     """
-    shared = shards.sparkSession.sparkContext.broadcast(np.packbits(held))
+    long = counts.where(F.shiftrightunsigned("key", 62) > 0).select("key")
+    held = [np.packbits(places_of(long, places, shift)) for shift in NAME_SHIFTS]
+    shared = shards.sparkSession.sparkContext.broadcast(held)
     schema = "key long, lang string, phrase string, cuts array<struct<k:int,left:long,right:long>>, inside array<long>, n_words long"
     arrow = pa.schema([
         ("key", pa.int64()), ("lang", pa.string()), ("phrase", pa.string()),
@@ -146,8 +154,11 @@ def named_phrases(shards: DataFrame, held: np.ndarray) -> DataFrame:
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = np.unpackbits(shared.value).astype(bool)
+        frequent = [np.unpackbits(bits).astype(bool) for bits in shared.value]
+        named: set[int] = set()
         for batch in slices(batches, "text", BYTES_AT_ONCE):
+            if len(named) > NAMED_AT_ONCE:
+                named.clear()
             pieces, langs, rows = Pieces(batch), batch.column("lang").to_pylist(), []
             words = np.bincount(pieces.row, minlength=len(langs))
             rows += [(None, lang, None, None, None, int(n)) for lang, n in zip(langs, words) if n]
@@ -158,9 +169,12 @@ def named_phrases(shards: DataFrame, held: np.ndarray) -> DataFrame:
                 key_at[size][at] = keys.view(np.int64)
                 if size == 1:
                     continue
-                chosen = frequent[_places(keys, len(frequent))]
-                found, first = np.unique(keys[chosen], return_index=True)
-                for key, i in zip(found.view(np.int64).tolist(), at[chosen][first].tolist()):
+                low, high = (bits[_places(keys, len(bits), shift)] for bits, shift in zip(frequent, NAME_SHIFTS))
+                found, first = np.unique(keys[low & high], return_index=True)
+                for key, i in zip(found.view(np.int64).tolist(), at[low & high][first].tolist()):
+                    if key in named:
+                        continue
+                    named.add(key)
                     cuts = [(k, int(key_at[k][i]), int(key_at[size - k][i + k])) for k in range(1, size)]
                     inside = [int(key_at[k][i + j]) for k in range(2, size) for j in range(size - k + 1)]
                     rows.append((key, langs[pieces.row[i]], pieces.phrase(i, size).decode(), cuts, inside, None))
@@ -191,7 +205,7 @@ def collocations(documents: DataFrame) -> DataFrame:
     size = shards.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     places = 1 << min(max(PLACE_BITS.start, int(size // 64).bit_length()), PLACE_BITS.stop - 1)
     counts = frequent_phrases(shards, places, SHARDS)
-    names = named.replace(named_phrases(shards, places_of(counts.select("key"), places)))
+    names = named.replace(named_phrases(shards, counts, places))
     texts.close()
 
     words = names.where("key is null").groupBy("lang").agg(F.sum("n_words").alias("n"))
