@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kasa.llm.text import Texts, mixed, slices
@@ -35,7 +35,9 @@ SHARDS = 3
 BYTES_AT_ONCE = 2 << 20
 NAMED_AT_ONCE = 1 << 20
 PLACE_BITS = range(16, 27)
-NAME_SHIFTS = (0, 28)
+# A key's highest bits hold the number of words less one.
+SIZE_SHIFT = 62
+PART_BITS = 4
 BITMAP_PART = 1 << 15
 NEVER = 255
 
@@ -55,6 +57,7 @@ class Pieces:
         self.texts = Texts(data, offsets if len(offsets) > 1 else np.zeros(2, dtype=np.int64))
         self.row = np.searchsorted(whole.offsets, self.texts.starts, side="right") - 1
         self._language = batch.column("language").to_numpy().view(np.uint64)
+        self._part = batch.column("part").to_numpy()
 
     def keys(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """A hash of language and words for each phrase of ``size`` words, and its first word.
@@ -62,19 +65,23 @@ class Pieces:
         The two highest bits hold ``size`` less one.
         """
         h, at = self.texts.windows(size)
-        return mixed(h ^ self._language[self.row[at]]) >> np.uint64(2) | np.uint64(size - 1 << 62), at
+        return mixed(h ^ self._language[self.row[at]]) >> np.uint64(2) | np.uint64(size - 1 << SIZE_SHIFT), at
+
+    def parts(self, at: np.ndarray) -> np.ndarray:
+        """The part of all documents that the word belongs to."""
+        return self._part[self.row[at]]
 
     def phrase(self, at: int, size: int) -> bytes:
         words = zip(self.texts.starts[at : at + size], self.texts.ends[at : at + size])
         return b" ".join(self.texts.data[a:b].tobytes() for a, b in words)
 
 
-def _places(keys: np.ndarray, places: int, shift: int = 0) -> np.ndarray:
-    return (keys >> np.uint64(shift) & np.uint64(places - 1)).astype(np.int64)
+def _places(keys: np.ndarray, places: int) -> np.ndarray:
+    return (keys & np.uint64(places - 1)).astype(np.int64)
 
 
 def count_shard(shard: DataFrame, joined: Broadcast, scan: int, shards: int) -> DataFrame:
-    """``key``, ``start`` (the scan in which it joined in) and ``n`` of the phrases that this scan counts."""
+    """The phrases that this scan counts: ``key``, ``start`` (the scan in which it joined in), ``n``, and ``part`` (of a document with it)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times = joined.value
@@ -88,17 +95,18 @@ def count_shard(shard: DataFrame, joined: Broadcast, scan: int, shards: int) ->
                 due = (start <= scan) & (scan < start.astype(np.int64) + shards) & (start < NEVER)
                 found, first, n = np.unique(keys[due], return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array(start[due][first].astype(np.int32)), pa.array(n)], names=["key", "start", "n"]
+                    [pa.array(found.view(np.int64)), pa.array(start[due][first].astype(np.int32)), pa.array(n), pa.array(pieces.parts(at[due][first]))],
+                    names=["key", "start", "n", "part"],
                 )
 
-    return shard.select("language", "text").mapInArrow(run, "key long, start int, n long")
+    return shard.select("language", "part", "text").mapInArrow(run, "key long, start int, n long, part int")
 
 
-def places_of(keys: DataFrame, places: int, shift: int = 0) -> np.ndarray:
-    """Whether any ``key`` has each place; only bitmaps of a fixed total size reach the driver."""
-    place = F.shiftrightunsigned("key", shift).bitwiseAND(F.lit(places - 1)) + 1
+def places_of(values: Column, rows: DataFrame, places: int) -> np.ndarray:
+    """Whether any of the ``values`` has each place; only bitmaps of a fixed total size reach the driver."""
+    place = values.bitwiseAND(F.lit(places - 1)) + 1
     parts = (
-        keys.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
+        rows.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect()
     )
     held = np.zeros(max(places, BITMAP_PART), dtype=bool)
@@ -109,9 +117,10 @@ def places_of(keys: DataFrame, places: int, shift: int = 0) -> np.ndarray:
 
 
 def frequent_phrases(shards: DataFrame, places: int, n_shards: int) -> DataFrame:
-    """``key`` and exact count ``n`` of every phrase of up to ``LONGEST`` words that occurs ``MIN_COUNT`` times.
+    """``key``, exact count ``n`` and ``part`` of every phrase of up to ``LONGEST`` words that occurs ``MIN_COUNT`` times.
 
-    ``shards`` has ``language`` (a hash), ``text`` and ``shard`` (0 up to ``n_shards``).
+    ``shards`` has ``language`` (a hash), ``text``, ``part`` (of all documents, the
+    same for equal texts) and ``shard`` (0 up to ``n_shards``).
     """
     spark = shards.sparkSession
     times = np.full(places, NEVER, dtype=np.uint8)
@@ -122,17 +131,19 @@ def frequent_phrases(shards: DataFrame, places: int, n_shards: int) -> DataFrame
         both = new if counts is None else counts.unionByName(new)
         # What ends its cycle below the threshold is dropped.
         counts = table.replace(
-            both.groupBy("key").agg(F.min("start").alias("start"), F.sum("n").alias("n"))
+            both.groupBy("key").agg(F.min("start").alias("start"), F.sum("n").alias("n"), F.min("part").alias("part"))
             .where((F.col("n") >= MIN_COUNT) | (F.col("start") + n_shards > scan + 1))
         )
         scan += 1
-        reached = places_of(counts.where(F.col("n") >= MIN_COUNT).select("key"), places)
+        # The longest phrases let no others join in.
+        shorter = F.shiftrightunsigned("key", SIZE_SHIFT) < LONGEST - 1
+        reached = places_of(F.col("key"), counts.where((F.col("n") >= MIN_COUNT) & shorter), places)
         fresh = reached & (times == NEVER)
         times = np.where(fresh, np.uint8(scan), times)
         going = counts.agg(F.max("start")).first()[0]
         last_start = scan if fresh.any() else max(last_start, going or 0)
         joined.unpersist()
-    return counts.where(F.col("n") >= MIN_COUNT).select("key", "n")
+    return counts.where(F.col("n") >= MIN_COUNT).select("key", "n", "part")
 
 
 def named_phrases(shards: DataFrame, counts: DataFrame, places: int) -> DataFrame:
@@ -140,12 +151,13 @@ def named_phrases(shards: DataFrame, counts: DataFrame, places: int) -> DataFram
 
     ``key``, ``lang``, ``phrase``, the keys of the two sides of each cut (``cuts``)
     and of the shorter phrases inside (``inside``), once per task or more often;
-    rows without ``key`` give the words of a language in ``n_words``.  Tasks find
-    the phrases by two hashed places, so a few others come along.
+    rows without ``key`` give the words of a language in ``n_words``.  A phrase is
+    looked for only in that part of the documents where one was counted, by its
+    hashed place, so a few others come along.
     """
-    long = counts.where(F.shiftrightunsigned("key", 62) > 0).select("key")
-    held = [np.packbits(places_of(long, places, shift)) for shift in NAME_SHIFTS]
-    shared = shards.sparkSession.sparkContext.broadcast(held)
+    long = counts.where(F.shiftrightunsigned("key", SIZE_SHIFT) > 0)
+    held = places_of(F.shiftleft("key", PART_BITS) + F.col("part"), long, places << PART_BITS)
+    shared = shards.sparkSession.sparkContext.broadcast(np.packbits(held, bitorder="little"))
     schema = "key long, lang string, phrase string, cuts array<struct<k:int,left:long,right:long>>, inside array<long>, n_words long"
     arrow = pa.schema([
         ("key", pa.int64()), ("lang", pa.string()), ("phrase", pa.string()),
@@ -154,7 +166,7 @@ def named_phrases(shards: DataFrame, counts: DataFrame, places: int) -> DataFram
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = [np.unpackbits(bits).astype(bool) for bits in shared.value]
+        frequent = shared.value
         named: set[int] = set()
         for batch in slices(batches, "text", BYTES_AT_ONCE):
             if len(named) > NAMED_AT_ONCE:
@@ -169,9 +181,10 @@ def named_phrases(shards: DataFrame, counts: DataFrame, places: int) -> DataFram
                 key_at[size][at] = keys.view(np.int64)
                 if size == 1:
                     continue
-                low, high = (bits[_places(keys, len(bits), shift)] for bits, shift in zip(frequent, NAME_SHIFTS))
-                found, first = np.unique(keys[low & high], return_index=True)
-                for key, i in zip(found.view(np.int64).tolist(), at[low & high][first].tolist()):
+                place = (_places(keys, places) << PART_BITS) + pieces.parts(at)
+                chosen = (frequent[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+                found, first = np.unique(keys[chosen], return_index=True)
+                for key, i in zip(found.view(np.int64).tolist(), at[chosen][first].tolist()):
                     if key in named:
                         continue
                     named.add(key)
@@ -182,7 +195,7 @@ def named_phrases(shards: DataFrame, counts: DataFrame, places: int) -> DataFram
                 columns = [pa.array(column, field.type) for column, field in zip(zip(*rows), arrow)]
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
-    return shards.select("language", "lang", "text").mapInArrow(run, schema)
+    return shards.select("language", "lang", "part", "text").mapInArrow(run, schema)
 
 
 def collocations(documents: DataFrame) -> DataFrame:
@@ -197,6 +210,7 @@ def collocations(documents: DataFrame) -> DataFrame:
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     dealt = documents.select(
         lang.alias("lang"), F.xxhash64(lang).alias("language"), F.coalesce("text", F.lit("")).alias("text"),
+        F.xxhash64("text").bitwiseAND(F.lit((1 << PART_BITS) - 1)).cast("int").alias("part"),
         (F.monotonically_increasing_id() % SHARDS).cast("int").alias("shard"),
     )
     texts, named = WorkTable(spark, "phrase-shards"), WorkTable(spark, "phrase-names")
@@ -213,12 +227,13 @@ def collocations(documents: DataFrame) -> DataFrame:
         names.where("key is not null").groupBy("key")
         .agg(*(F.first(c).alias(c) for c in ("lang", "phrase", "cuts", "inside")), F.max("phrase").alias("last"), F.min("phrase").alias("least"))
         .where(F.when(F.col("last") == F.col("least"), True).otherwise(F.raise_error(F.lit("two phrases have one hash")).cast("boolean")))
-        .join(counts.withColumnRenamed("n", "a"), "key")
+        .join(counts.select("key", F.col("n").alias("a")), "key")
         .select("key", "lang", "phrase", "cuts", "inside", "a")
         .checkpoint()
     )
     longer = whole.select(F.explode("inside").alias("key"), F.col("a").alias("longer")).groupBy("key").agg(F.max("longer").alias("longer"))
     swallowed = F.coalesce(F.col("longer").cast("decimal(38,0)") * 100 >= F.col("a").cast("decimal(38,0)") * HELD_SHARE, F.lit(False))
+    counts = counts.drop("part")
     left, right = (counts.select(F.col("key").alias(side), F.col("n").alias(name)) for side, name in (("left", "l"), ("right", "r")))
     score = F.expr(f"cast(a as decimal(30,0)) * {SCORE_SCALE} div (cast(l as decimal(30,0)) + r)")
     scored = (

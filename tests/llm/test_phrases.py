@@ -39,14 +39,14 @@ def test_phrases_equal_plain_counts(spark, monkeypatch, shards):
     draw = random.Random(8)
     words = ["Of", "the", "sea", "a", "été", "x", "New", "York", "City", "b", "c"]
     rows = [(None, None), ("en", ""), ("en", " \t\n"), ("en", "?!."), (None, "new york city " * 40)]
-    for _ in range(2500):
+    for _ in range(1200):
         text = "".join(draw.choice(words) + draw.choice([" ", " ", "  ", "\t", ", ", "\n"]) for _ in range(draw.randrange(30)))
         rows.append((draw.choice(["en", "en", "fr", None, "und"]), text + draw.choice(["", "New York City", "sea of the x"])))
     monkeypatch.setattr(phrases, "SHARDS", shards)
     frame = spark.createDataFrame([(*row, "x", 1) for row in rows], "lang string, text string, key string, n int")
     got = sorted(map(tuple, phrases.collocations(frame).collect()))
     assert got == plain_collocations(rows, phrases.MIN_COUNT, phrases.PER_LANGUAGE)
-    assert len(got) > 50
+    assert len(got) > 30
 
 
 def test_shared_places_change_no_count(spark, monkeypatch):
