@@ -36,13 +36,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, whose decoding is checked against its text."""
-    ranks = bpe.default_ranks()
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    tokens = bpe.decode(bpe.encode(docs.withColumn("digest", F.sha2(text, 256)), ranks), ranks)
-    same = F.sha2("decoded", 256) == F.col("digest")
-    checked = F.when(same, F.size("ids")).otherwise(F.raise_error(F.lit("token ids do not give the text back")).cast("int"))
-    return tokens.select("doc_id", "lang", "source", checked.cast("long").alias("n_tokens"), "ids")
+    """Token ids of each document, whose decoding is checked against its text; none for null and empty texts."""
+    tokens = bpe.encode(docs.select("doc_id", "lang", "source", "text"), bpe.default_ranks(), check=True)
+    return tokens.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
 STAGES = [

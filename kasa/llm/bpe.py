@@ -32,6 +32,7 @@ SPLIT_PATTERN = (
 )
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 MAX_KNOWN_WORDS = 200_000
+MAX_KNOWN_IDS = 1 << 20
 RANKS_AT_ONCE = 512
 BYTES_AT_ONCE = 2 << 20
 ROWS_AT_ONCE = 500
@@ -139,7 +140,7 @@ def _index(entries: np.ndarray, places: dict[int, list[np.ndarray]], waiting: li
 class TextEncoder:
     """Ids of whole texts; each word is merged once and then remembered.
 
-    The memory is emptied once it has passed ``MAX_KNOWN_WORDS``.
+    The memory is emptied once it has passed ``MAX_KNOWN_WORDS`` or their ids ``MAX_KNOWN_IDS``.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -160,7 +161,7 @@ class TextEncoder:
 
     def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the bounds of each text in it."""
-        if len(self._known) > MAX_KNOWN_WORDS:
+        if len(self._known) > MAX_KNOWN_WORDS or len(self._ids) > MAX_KNOWN_IDS:
             self._forget()
         merged = len(self._known)
         numbers = [np.zeros(0, dtype=np.int32), *map(self._words, texts)]
@@ -177,11 +178,12 @@ class TextEncoder:
         return ids, ends[np.cumsum(list(map(len, numbers)))]
 
 
-def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids", check: bool = False) -> DataFrame:
     """Replace column ``text`` by its token ids, an array of int in column ``ids``.
 
     Null and empty texts have no tokens.  Special tokens are never produced:
-    their strings are ordinary text.  All other columns stay as they are.
+    their strings are ordinary text.  All other columns stay as they are.  With
+    ``check`` the job fails if the ids of any text do not give its bytes back.
     """
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
     kept = [name for name in documents.columns if name not in (text, ids)]
@@ -189,8 +191,13 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(shared.value)
+        bytes_of = {rank: token for token, rank in shared.value.items()}.__getitem__ if check else None
         for batch in slices(batches, text, BYTES_AT_ONCE):
-            tokens, bounds = encoder.encode(batch.column(text).to_pylist())
+            texts = batch.column(text).to_pylist()
+            tokens, bounds = encoder.encode(texts)
+            for row, begin, end in zip(texts, bounds, bounds[1:]) if check else ():
+                if b"".join(map(bytes_of, tokens[begin:end].tolist())) != (row or "").encode():
+                    raise ValueError("token ids do not give the text back")
             lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(tokens))
             yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in kept), lists], names=[*kept, ids])
 

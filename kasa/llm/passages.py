@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kasa.llm.text import Texts, mixed, slices
+from kasa.llm.worktable import release_finished
 from kasa.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -275,6 +276,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     first = first_places(seed_table(documents)).checkpoint()
+    release_finished(documents.sparkSession)
     repeated = documents.sparkSession.sparkContext.broadcast(bitmap_of(first.select("seed")))
     whole = seed_table(documents, repeated, whole=True)
     matches = (
@@ -293,6 +295,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.array(c, dtype=np.int64)) for c in zip(*chains)], names=names)
 
     chains = by_document.mapInArrow(chain, "doc_id long, other long, begin long, end long, other_begin long, other_end long").checkpoint()
+    release_finished(documents.sparkSession)
 
     def part(begin: str, end: str) -> Column:
         start = F.greatest(F.col(begin) - MARGIN, F.lit(0))
@@ -335,15 +338,17 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     ``n_chars``, if there is one, follows the new text.
     """
     columns = documents.columns
+    # A name that no column has.
+    found = "cuts" + "_" * max(map(len, columns))
     spans = repeated_passages(documents).groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("begin_word", "end_word"))).alias("cuts")
+        F.sort_array(F.collect_list(F.struct("begin_word", "end_word"))).alias(found)
     )
     kinds = {name: documents.schema[name].dataType.simpleString() for name in columns}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             rows, texts = Texts.of(batch.column("text")), []
-            for i, cuts in enumerate(batch.column("cuts").to_pylist()):
+            for i, cuts in enumerate(batch.column(found).to_pylist()):
                 if cuts is None:
                     texts.append(batch.column("text")[i].as_py())
                     continue
@@ -356,10 +361,10 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
                 texts.append((text + rows.data[at : rows.offsets[i + 1]].tobytes()).decode())
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns], names=columns)
 
-    marked = documents.join(spans.withColumnRenamed("doc_id", "cut_id"), F.col("doc_id") == F.col("cut_id"), "left").drop("cut_id")
+    marked = documents.join(spans, "doc_id", "left").select(*(documents[c] for c in columns), found)
     if "n_chars" in columns:
         # Cutting keeps every other column, so the new length is set afterwards, where the text has changed.
-        marked = marked.withColumn("n_chars", F.when(F.col("cuts").isNull(), F.col("n_chars")))
+        marked = marked.withColumn("n_chars", F.when(F.col(found).isNull(), F.col("n_chars")))
     shortened = marked.mapInArrow(cut, ", ".join(f"`{c}` {kinds[c]}" for c in columns))
     if "n_chars" in columns:
         shortened = shortened.withColumn("n_chars", F.coalesce("n_chars", F.length("text").cast(kinds["n_chars"])))

@@ -7,6 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from kasa.session import new_location
 
 
+def release_finished(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    It does so when the JVM collects the objects that refer to them, which on a
+    driver with free memory may otherwise be long after a checkpoint has made
+    the files useless.
+    """
+    spark._jvm.java.lang.System.gc()
+
+
 class WorkTable:
     """Holds one job's latest state as Parquet where every executor can read it.
 
