@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kasa.plans.analysis import SALES
 from kasa.plans.loading import CLEAN_LINES_SQL
 from kasa.session import new_location
 from kasa.sources.storage import read_stored
 from kasa.sources.tables import table_path
 from kasa.sources.workbooks import DECODED_SCHEMA, LINE_COLUMNS
-from kasa.streaming import receipts
+from kasa.streaming import receipts, refunds
 from kasa.streaming.forecast import FORECAST_SCHEMA, refresh_forecasts
 from kasa.streaming.workbooks import ingest_workbook_stream, landing_file_stream
 
@@ -77,6 +78,16 @@ def stream_gender_invoices(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_refund_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Refunds that exceed what their receipt sold of the product, from both tables as streams."""
+    run = new_location(spark, "streaming_refunds")
+    path, names = _arriving(spark, folder, "return_slips")
+    slips = spark.readStream.schema(refunds.SLIP_SCHEMA).option("pathGlobFilter", names).parquet(path)
+    totals = refunds.refund_totals(_lines(spark, folder), slips)
+    receipts.run_to_end(lambda: refunds.check_refunds(totals, f"{run}/refunds", f"{run}/checkpoint"))
+    return refunds.checked_refunds(spark, f"{run}/refunds")
+
+
 def stream_workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Workbooks decoded once each as they land; unreadable files go to a quarantine table."""
     run = new_location(spark, "streaming_workbooks")
@@ -116,3 +127,14 @@ SELECT Gender, CAST(SUM(Revenue) AS DECIMAL(28,2)) AS TotalRevenue,
        CAST(COUNT(DISTINCT InvoiceNo) AS BIGINT) AS InvoiceCount
 FROM ({CLEAN_LINES_SQL}) clean GROUP BY Gender
 """
+
+STREAMED_REFUND_CHECK_SQL = f"""
+WITH sold AS (SELECT document_no AS d, stok_kodu AS p, SUM(net_adet) AS q, SUM(tl) AS r FROM ({SALES}) GROUP BY ALL),
+slips AS (
+  SELECT asil_document_no, stok_kodu, SUM(GREATEST(COALESCE(iade_adet, 0), 0)) AS q, SUM(GREATEST(COALESCE(iade_tl, 0), 0)) AS r
+  FROM return_slips WHERE asil_document_no IS NOT NULL AND stok_kodu IS NOT NULL GROUP BY ALL)
+SELECT asil_document_no, stok_kodu, CAST(COALESCE(sold.q, 0) AS BIGINT) AS Sold_Quantity, CAST(COALESCE(sold.r, 0) AS DECIMAL(28,2)) AS Sold_Revenue,
+       CAST(slips.q AS BIGINT) AS Returned_Quantity, CAST(slips.r AS DECIMAL(28,2)) AS Refunded_Revenue,
+       slips.q > sold.q OR slips.r > sold.r AS Excessive
+FROM slips LEFT JOIN sold ON d = asil_document_no AND p = stok_kodu
+"""

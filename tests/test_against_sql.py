@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kasa.plans import landing, loading, reporting, timeseries
+from kasa.plans import analysis, landing, loading, reporting, timeseries
 from kasa.streaming import jobs as streaming
 from tests.conftest import duck
 from tests.helpers import canonical, ordered
@@ -31,6 +31,11 @@ CASES = [
     (reporting.customer_retention, reporting.CUSTOMER_RETENTION_SQL),
     (reporting.category_affinity, reporting.CATEGORY_AFFINITY_SQL),
     (reporting.receipt_return_netting, reporting.RECEIPT_RETURN_NETTING_SQL),
+    (analysis.refund_price_check, analysis.REFUND_PRICE_CHECK_SQL),
+    (analysis.sales_dashboard_refresh, analysis.SALES_DASHBOARD_SQL),
+    (analysis.store_busy_spells, analysis.STORE_BUSY_SPELLS_SQL),
+    (analysis.revenue_bridge, analysis.REVENUE_BRIDGE_SQL),
+    (streaming.stream_refund_check, streaming.STREAMED_REFUND_CHECK_SQL),
     (timeseries.daily_revenue, timeseries.DAILY_REVENUE_SQL),
     (timeseries.daily_revenue_filled, timeseries.DAILY_REVENUE_FILLED_SQL),
     (timeseries.calendar_features, timeseries.CALENDAR_FEATURES_SQL),
