@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kasa.llm.text import Texts, mixed, slices
-from kasa.llm.worktable import release_finished
+from kasa.llm.worktable import WorkTable, release_finished
 from kasa.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -275,13 +275,16 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     repeats within one document are left alone.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    first = first_places(seed_table(documents)).checkpoint()
-    release_finished(documents.sparkSession)
+    spark = documents.sparkSession
+    # Written tables, unlike checkpoints, let go of the shuffle files behind them.
+    short, long, chained = (WorkTable(spark, f"passage-{name}") for name in ("seeds", "runs", "chains"))
+    first = short.replace(first_places(seed_table(documents)))
+    release_finished(spark)
     repeated = documents.sparkSession.sparkContext.broadcast(bitmap_of(first.select("seed")))
     whole = seed_table(documents, repeated, whole=True)
-    matches = (
-        seed_table(documents, repeated).join(first, "seed").unionByName(whole.join(first_places(whole), "seed")).where("doc_id != other")
-    )
+    first_runs = long.replace(first_places(whole))
+    release_finished(spark)
+    matches = seed_table(documents, repeated).join(first, "seed").unionByName(whole.join(first_runs, "seed")).where("doc_id != other")
     by_document = matches.groupBy("doc_id").agg(F.collect_list(F.struct("other", "at", "other_at", "size")).alias("matches"))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -294,8 +297,10 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
             if chains:
                 yield pa.RecordBatch.from_arrays([pa.array(np.array(c, dtype=np.int64)) for c in zip(*chains)], names=names)
 
-    chains = by_document.mapInArrow(chain, "doc_id long, other long, begin long, end long, other_begin long, other_end long").checkpoint()
-    release_finished(documents.sparkSession)
+    chains = chained.replace(by_document.mapInArrow(chain, "doc_id long, other long, begin long, end long, other_begin long, other_end long"))
+    short.close()
+    long.close()
+    release_finished(spark)
 
     def part(begin: str, end: str) -> Column:
         start = F.greatest(F.col(begin) - MARGIN, F.lit(0))

@@ -11,8 +11,8 @@ def release_finished(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now.
 
     It does so when the JVM collects the objects that refer to them, which on a
-    driver with free memory may otherwise be long after a checkpoint has made
-    the files useless.
+    driver with free memory may otherwise be long after the files have become
+    useless.  A checkpointed DataFrame keeps such references, a written table doesn't.
     """
     spark._jvm.java.lang.System.gc()
 
