@@ -72,9 +72,11 @@ def _typed_date(df: DataFrame, column: str, date_format: str | None) -> Column:
     if isinstance(data_type, (T.TimestampType, T.DateType)):
         return value.cast(T.TimestampNTZType())
     text = value.cast("string")
-    parsed = (
-        F.try_to_timestamp(text, F.lit(date_format)) if date_format else F.try_to_timestamp(text)
-    ).cast(T.TimestampNTZType())
+    # Read without a time zone: a zone would move times that its summer time skips.
+    if date_format:
+        parsed = F.when(F.try_to_timestamp(text, F.lit(date_format)).isNotNull(), F.to_timestamp_ntz(text, F.lit(date_format)))
+    else:
+        parsed = text.try_cast(T.TimestampNTZType())
     return F.when(parsed.isNull() & value.isNotNull(), F.raise_error(
         F.concat(F.lit("unparsable sale time: "), text)
     ).cast(T.TimestampNTZType())).otherwise(parsed)

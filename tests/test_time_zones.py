@@ -1,6 +1,12 @@
 from __future__ import annotations
 
+from datetime import datetime
+
+import pytest
+
+from kasa.operators.cleaning import clean_sales
 from kasa.plans import landing, loading, timeseries
+from kasa.schema import SALES_COLUMNS
 from tests.helpers import canonical
 
 
@@ -16,3 +22,14 @@ def _under_zone(spark, zone, job, folder):
 def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
     for job in (timeseries.daily_revenue, loading.cleaned_sales_lines, landing.workbook_ingest, landing.workbook_listing):
         assert _under_zone(spark, "UTC", job, sf001) == _under_zone(spark, "Pacific/Kiritimati", job, sf001)
+
+
+@pytest.mark.parametrize("date_format", [None, "yyyy-MM-dd HH:mm"])
+def test_text_dates_keep_times_that_summer_time_skips(spark, date_format):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    line = spark.createDataFrame([(1, "A", "2023-03-26 02:30", "x", "y", 1, 5.0)], SALES_COLUMNS)
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        assert clean_sales(line, date_format).first().InvoiceDate == datetime(2023, 3, 26, 2, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
