@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import datetime
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kasa.operators import categories, refunds, stores
+from kasa.operators import categories, purchases, refunds, sharing, stock, stores
 from kasa.operators.cleaning import clean_receipt_lines
 from kasa.operators.dashboard import SalesDashboard
+from kasa.schema import SALES_COLUMNS
 from kasa.session import new_location
+from kasa.sources.storage import read_stored, replace_table
 from kasa.sources.tables import read_receipt_lines, read_sales_archive, read_table
 
 
@@ -50,6 +56,39 @@ def category_revenue_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return categories.revenue_breaks(read_sales_archive(spark, folder))
 
 
+def next_purchase_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """When each account will buy again, as of the last day and, to compare with what came, 30 days earlier."""
+    location = new_location(spark, "purchase_days")
+    replace_table(purchases.purchase_days(read_sales_archive(spark, folder)), location)
+    days = read_stored(spark, location)
+    last = days.agg(F.max("Date")).first()[0] or datetime.date(1970, 1, 1)
+    earlier = purchases.next_purchases(days, last - datetime.timedelta(purchases.WITHIN_DAYS), known=True)
+    return earlier.unionByName(purchases.next_purchases(days, last, known=False))
+
+
+def store_stock_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Units each store will sell of each product in the next seven days, and how the last such forecast did."""
+    rates, last = stock.product_rates(_receipt_sales(spark, folder))
+    location = new_location(spark, "product_rates")
+    replace_table(rates, location)
+    return stock.stock_plan(read_stored(spark, location), last)
+
+
+# The environment variable with the secret key of shared pseudonyms, in hexadecimal digits.
+SHARING_KEY = "KASA_SHARING_KEY"
+
+
+def shareable_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole sales history without customers, receipts or stores.
+
+    The key comes from the environment of the driver.  Without one, a new key is
+    drawn and forgotten, so that these pseudonyms never appear again.
+    """
+    key = bytes.fromhex(os.environ[SHARING_KEY]) if SHARING_KEY in os.environ else secrets.token_bytes(32)
+    receipts = _receipt_sales(spark, folder).select(*SALES_COLUMNS)
+    return sharing.shareable_sales(read_sales_archive(spark, folder).select(*SALES_COLUMNS).unionByName(receipts), key)
+
+
 # The same results as DuckDB SQL (tables as views under their names), for the tests.
 
 SALES = """

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kasa.operators import comparison
+from kasa.operators import comparison, horizon
 from kasa.operators import forecast as fc
 from kasa.operators.evaluation import regression_metrics
 from kasa.operators.series import daily_revenue, feature_table, latest_days
@@ -165,3 +165,17 @@ def category_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def forecaster_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout scores of lags, holiday flags and boosted trees against the forest."""
     return comparison.forecaster_comparison(daily_revenue(read_sales_archive(spark, folder)))
+
+
+def forecast_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast and four-in-five range of the held-out days and of the next seven days."""
+    return horizon.forecast_ranges(daily_revenue(read_sales_archive(spark, folder)))
+
+
+def reconciled_category_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day forecasts per category that add up to the forecast total; shows their holdout errors."""
+    location = new_location(spark, "category_days")
+    replace_table(daily_revenue(read_sales_archive(spark, folder), keys=["Category"]), location)
+    forecast, errors = horizon.reconciled_forecast(read_stored(spark, location))
+    errors.orderBy("Level").show(truncate=False)
+    return forecast
