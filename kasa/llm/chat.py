@@ -44,18 +44,16 @@ def format_chats(turns: DataFrame) -> DataFrame:
     sorted_turns = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
 
     no = F.lit(False)
-    empty = F.struct(F.lit(None).cast("string").alias("role"), F.array().cast("array<struct<text:string,learned:boolean>>").alias("segments"))
 
-    def add(state: Column, turn: Column) -> Column:
-        opening = F.concat(F.when(state["role"].isNull(), "").otherwise(END), F.lit(START), escape(turn["role"]), F.lit(TEXT))
-        mark = F.when(state["role"] == turn["role"], NEXT).otherwise(opening)
-        new = F.array(_segment(mark, no), _segment(escape(turn["text"]), turn["role"] == LEARNED_ROLE))
-        return F.struct(turn["role"].alias("role"), F.concat(state["segments"], new).cast("array<struct<text:string,learned:boolean>>").alias("segments"))
+    def message(turn: Column, place: Column) -> Column:
+        # A turn only looks at the one before it, so the work grows with the number of turns.
+        before = F.get("turns", place - 1)["role"]
+        opening = F.concat(F.when(before.isNull(), "").otherwise(END), F.lit(START), escape(turn["role"]), F.lit(TEXT))
+        mark = F.when(before == turn["role"], NEXT).otherwise(opening)
+        return F.array(_segment(mark, no), _segment(escape(turn["text"]), turn["role"] == LEARNED_ROLE))
 
-    def close(state: Column) -> Column:
-        return F.concat(state["segments"], F.array(_segment(F.lit(END), no)))
-
-    segments = sorted_turns.select("conv_id", F.aggregate("turns", empty, add, close).alias("segments"))
+    closing = F.array(_segment(F.lit(END), no))
+    segments = sorted_turns.select("conv_id", F.concat(F.flatten(F.transform("turns", message)), closing).alias("segments"))
     return segments.select("conv_id", F.array_join(F.col("segments")["text"], "").alias("formatted"), "segments")
 
 

@@ -207,7 +207,8 @@ def score_texts(documents: DataFrame) -> DataFrame:
     within = np.full(CLASSES, SMOOTHING)
     for row in by_class:
         within[row["class"]] = row["n"] + SMOOTHING * (row["words"] + 1)
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    # The end token comes first, however rare it is among the words: texts hold no word that could stand for it.
+    top = counts.orderBy(F.col("word") != int(_END), F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     words = top.column("word").to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(words)
     model = texts.sparkSession.sparkContext.broadcast(

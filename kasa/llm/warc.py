@@ -228,7 +228,9 @@ def read_packages(packages: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(found, schema=_RECORDS)
 
     ranges = packages.select("path").mapInArrow(locate, "path string, offsets array<long>")
-    return ranges.repartition(F.col("path"), F.col("offsets")[0]).mapInArrow(read, RECORD_SCHEMA)
+    # The ranges are tiny beside the records they name, so Spark would join them into one task without a number.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, F.col("path"), F.col("offsets")[0]).mapInArrow(read, RECORD_SCHEMA)
 
 
 _RECORDS = pa.schema(

@@ -230,13 +230,16 @@ def classify(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     The whole text is scored; null and empty texts get the score of an average
     text.  Columns named ``score`` or ``kept`` are replaced.
     """
-    scorer = documents.sparkSession.sparkContext.broadcast(train(documents))
+    trained = train(documents)
+    # Plain values: the scorer's class would have to be installed on the executors.
+    shared = documents.sparkSession.sparkContext.broadcast((trained.weights, trained.bias))
     columns = [name for name in documents.columns if name not in ("score", "kept")]
     schema = ", ".join([*(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in columns), "score double"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(*shared.value)
         for batch in slices(batches, "text"):
-            score = pa.array(scorer.value.good(Texts.of(batch.column("text"))))
+            score = pa.array(scorer.good(Texts.of(batch.column("text"))))
             yield pa.RecordBatch.from_arrays([*batch.columns, score], names=[*columns, "score"])
 
     return documents.select(*columns).mapInArrow(run, schema).withColumn("kept", F.col("score") >= min_score)

@@ -88,6 +88,18 @@ def test_unigram_scores_equal_plain_counts(documents, odd_rows):
     assert sorted((r.doc_id or 0, r.n_tokens, r.n_known, round(r.base_score, 3)) for r in found) == expected
 
 
+def test_the_end_of_long_texts_counts_as_often_as_it_was_seen(documents, monkeypatch):
+    # With few frequent words, the end is rarer than all of them.
+    monkeypatch.setattr(maxent, "FREQUENT_WORDS", 3)
+    texts = {i: " ".join(f"w{(i + k) % 9}" for k in range(300)) for i in range(20)}
+    rows = maxent.score_texts(documents(list(texts.items()))).collect()
+    training = [t for r in rows if not r.held_out for t in [*texts[r.doc_id].split(), None]]
+    below = len(training) + 0.1 * (len(set(training)) + 1)
+    for row in rows:
+        expected = sum(math.log10((training.count(t) + 0.1) / below) for t in [*texts[row.doc_id].split(), None])
+        assert row.base_score == pytest.approx(expected) and row.n_known == 301
+
+
 @pytest.mark.parametrize("judge", [perplexity.judge_texts, weak_labels.classify, maxent.score_texts])
 def test_odd_and_empty_tables(documents, odd_rows, judge):
     assert judge(documents(odd_rows)).count() == len(odd_rows)
