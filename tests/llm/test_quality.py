@@ -34,6 +34,25 @@ def test_perplexity_bands_reject_noise_only(documents):
     assert [i for i in range(300) if inside[i] != (i % 10 != 0)] == []
 
 
+def test_scrambled_words_of_another_script_are_rejected(documents):
+    pick = random.Random(3)
+    words = "река камень старый мост где люди каждое утро встречают друг друга идёт под небом тихо".split()
+
+    def text(scrambled):
+        chosen = [pick.choice(words) for _ in range(120)]
+        return " ".join("".join(pick.sample(word, len(word))) if scrambled else word for word in chosen)
+
+    judged = perplexity.judge_texts(documents([(i, text(i % 10 == 0)) for i in range(300)])).collect()
+    assert [r.doc_id for r in judged if (r.lower <= r.log_perplexity <= r.upper) != (r.doc_id % 10 != 0)] == []
+
+
+def test_signs_stay_odd_however_common_they_are(documents):
+    # A third of the texts is made-up junk.
+    judged = perplexity.judge_texts(documents([(i, _junk(i) if i % 3 == 0 else _prose(i)) for i in range(300)])).collect()
+    assert all(r.log_perplexity > r.upper for r in judged if r.doc_id % 3 == 0)
+    assert all(r.log_perplexity <= r.upper for r in judged if r.doc_id % 3)
+
+
 def test_model_probabilities_sum_to_one():
     pick = np.random.default_rng(0)
     grams = np.unique(pick.integers(0, perplexity.KEYS, 5000))
