@@ -5,11 +5,12 @@ hash of every eight neighbours) serves as seeds; any twelve equal words hold one
 Runs of 25 words are chosen likewise, so that any fifty equal words hold one.
 Each seed is joined with its first occurrence in the corpus.  In each document,
 seeds that follow each other in the same earlier document are chained, each to
-the best predecessor within reach, with a cost for gaps.  The chains are then
-aligned word by word, which closes the gaps and finds their exact ends.
+the best predecessor within reach, with a cost for gaps; a Fenwick tree finds it.
+The chains are then aligned word by word, which closes the gaps and finds their
+exact ends.
 
 The parts of a passage may first stand in different documents, none of which
-holds all of it.  So where a run of 25 words repeats, every run of fifty is
+holds all of it.  So where all seeds in a run of fifty words repeat, that run is
 joined with its first occurrence, too: fifty equal words are always found.
 
 The first document of a passage (by ``doc_id``) is never named for it, so what
@@ -62,33 +63,49 @@ def seeds(texts: Texts, size: int = SEED_WORDS) -> tuple[np.ndarray, np.ndarray]
 
 
 def whole_runs(texts: Texts, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and first words of all runs of ``MIN_WORDS`` words whose chosen run of 25 is in the bitmap ``repeated``."""
+    """Hashes and first words of the runs of ``MIN_WORDS`` words that can repeat.
+
+    Equal runs hold equal seeds.  So a run that repeats holds a chosen run of 25
+    words, and all seeds chosen within it are in the bitmap ``repeated``.
+    """
     h, at = seeds(texts, LONG_SEED_WORDS)
     at = at[_holds(repeated, h)]
     if not len(at):
         return h[:0], at
     # A run of fifty holds the chosen run if it begins at most 25 words before it.
-    change = np.bincount(np.maximum(at - MIN_WORDS + LONG_SEED_WORDS, 0), minlength=len(texts.starts) + 1)
-    change[: len(texts.starts) + 1] -= np.bincount(at + 1, minlength=len(texts.starts) + 1)
-    near = np.cumsum(change) > 0
+    near = _between(at - MIN_WORDS + LONG_SEED_WORDS, at, len(texts.starts))
+    h, at = seeds(texts)
+    at = at[~_holds(repeated, h)]
+    # It holds a seed and all the neighbours that the seed was chosen from if it reaches this far around it.
+    reach = NEIGHBOURS[SEED_WORDS] - 1
+    near &= ~_between(at + SEED_WORDS + reach - MIN_WORDS, at - reach, len(texts.starts))
     h, at = texts.windows(MIN_WORDS)
     return h[near[at]], at[near[at]]
 
 
-def seed_table(documents: DataFrame, repeated: Broadcast | None = None, whole: bool = False) -> DataFrame:
+def _between(first: np.ndarray, last: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` places lie in one of the ranges, their ends included."""
+    change = np.bincount(np.maximum(first, 0), minlength=n + 1) - np.bincount(np.maximum(last + 1, 0), minlength=n + 1)
+    return np.cumsum(change)[:n] > 0
+
+
+def seed_table(documents: DataFrame, repeated: Broadcast | None = None, whole: bool = False, runs: Broadcast | None = None) -> DataFrame:
     """``seed``, ``doc_id``, ``at`` (index of the first word) and ``size`` (words) of runs, A-Z in lower case.
 
     These are the chosen runs of both lengths, only those in the bitmap
     ``repeated`` if it is given, or with ``whole`` the runs of ``whole_runs``.
+    With a bitmap ``runs`` both are given, the latter only if it holds them.
     """
+    sizes = (MIN_WORDS,) if whole else (SEED_WORDS, LONG_SEED_WORDS, MIN_WORDS) if runs else (SEED_WORDS, LONG_SEED_WORDS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             rows = Texts.of(batch.column("text"), lower=True)
-            for size in (MIN_WORDS,) if whole else (SEED_WORDS, LONG_SEED_WORDS):
-                h, at = whole_runs(rows, repeated.value) if whole else seeds(rows, size)
-                if repeated and not whole:
-                    known = _holds(repeated.value, h)
+            for size in sizes:
+                h, at = whole_runs(rows, repeated.value) if size == MIN_WORDS else seeds(rows, size)
+                expected = runs if size == MIN_WORDS else repeated
+                if expected:
+                    known = _holds(expected.value, h)
                     h, at = h[known], at[known]
                 row = np.searchsorted(rows.rows, at, side="right") - 1
                 columns = [
@@ -103,8 +120,9 @@ def seed_table(documents: DataFrame, repeated: Broadcast | None = None, whole: b
 def first_places(found: DataFrame) -> DataFrame:
     """First occurrence (``other``, ``other_at``) of each ``seed`` that several documents hold."""
     return (
-        found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-        .where("first.doc_id != last").select("seed", F.col("first.doc_id").alias("other"), F.col("first.at").alias("other_at"))
+        # Unlike the smallest struct, these add up in a hash table, without sorting every row.
+        found.groupBy("seed").agg(F.min("doc_id").alias("other"), F.min_by("at", "doc_id").alias("other_at"), F.max("doc_id").alias("last"))
+        .where("other != last").drop("last")
     )
 
 
@@ -150,6 +168,39 @@ def word_codes(documents: DataFrame, wanted: np.ndarray) -> DataFrame:
     return documents.select("doc_id", "text", F.xxhash64("doc_id").alias("hash")).mapInArrow(run, "doc_id long, words binary")
 
 
+class BestInRange:
+    """A Fenwick tree that finds the largest value in a range of places, where values can also be taken out."""
+
+    NOTHING = (float("-inf"), -1)
+
+    def __init__(self, places: int):
+        self._values = [self.NOTHING] * (places + 1)
+        self._best = [self.NOTHING] * (places + 1)
+
+    def put(self, place: int, value: tuple[float, int] = NOTHING) -> None:
+        """Set the value of a place (counted from 1), or take it out."""
+        self._values[place] = value
+        while place < len(self._best):
+            best, step, span = self._values[place], 1, place & -place
+            while step < span:
+                best = max(best, self._best[place - step])
+                step <<= 1
+            self._best[place] = best
+            place += span
+
+    def best(self, first: int, last: int) -> tuple[float, int]:
+        found = self.NOTHING
+        while last >= first:
+            span = last & -last
+            if last - span + 1 >= first:
+                found = max(found, self._best[last])
+                last -= span
+            else:
+                found = max(found, self._values[last])
+                last -= 1
+        return found
+
+
 def best_chains(x: np.ndarray, y: np.ndarray, size: np.ndarray) -> list[list[int]]:
     """Split matches into chains that rise in both documents.
 
@@ -158,18 +209,26 @@ def best_chains(x: np.ndarray, y: np.ndarray, size: np.ndarray) -> list[list[int
     match is the best one that ends at most ``MAX_GAP`` words before it in both
     documents, by the words its chain covers less the cost of the gaps.
     """
-    x, y, size = x.tolist(), y.tolist(), size.tolist()
-    score, before, near = [float(n) for n in size], [-1] * len(x), []
+    ends = np.sort(y + size)
+    place = np.empty(len(x), dtype=np.int64)
+    place[np.argsort(y + size, kind="stable")] = np.arange(1, len(x) + 1)
+    lowest, highest = np.searchsorted(ends, y - MAX_GAP) + 1, np.searchsorted(ends, y + size)
+    leaving = np.argsort(x + size, kind="stable").tolist()
+    x, y, size, place, lowest, highest = (values.tolist() for values in (x, y, size, place, lowest, highest))
+    tree, gone = BestInRange(len(x)), 0
+    score, before = [float(n) for n in size], [-1] * len(x)
     for k in range(len(x)):
-        near = [b for b in near if x[k] - x[b] - size[b] <= MAX_GAP]
-        for b in near:
+        while x[leaving[gone]] + size[leaving[gone]] < x[k] - MAX_GAP:
+            tree.put(place[leaving[gone]])
+            gone += 1
+        b = tree.best(lowest[k], highest[k])[1]
+        if b >= 0:
             gaps = x[k] - x[b] - size[b], y[k] - y[b] - size[b]
-            rises = x[b] < x[k] and y[b] < y[k] and min(gaps) + size[k] > 0
-            if rises and gaps[1] <= MAX_GAP:
-                total = score[b] + size[k] + min(*gaps, 0) - GAP_COST * sum(max(gap, 0) for gap in gaps)
-                if total > max(score[k], size[k]):
-                    score[k], before[k] = total, b
-        near.append(k)
+            total = score[b] + size[k] + min(*gaps, 0) - GAP_COST * sum(max(gap, 0) for gap in gaps)
+            if x[b] < x[k] and y[b] < y[k] and min(gaps) + size[k] > 0 and total > size[k]:
+                score[k], before[k] = total, b
+        # What a gap costs is the difference of its ends, so each match can carry its own part.
+        tree.put(place[k], (score[k] + GAP_COST * (x[k] + y[k] + 2 * size[k]), k))
     chains, free = [], [True] * len(x)
     for k in sorted(range(len(x)), key=lambda k: -score[k]):
         chain = []
@@ -182,36 +241,82 @@ def best_chains(x: np.ndarray, y: np.ndarray, size: np.ndarray) -> list[list[int
     return chains
 
 
-def chain_matches(
-    doc: np.ndarray, other: np.ndarray, x: np.ndarray, y: np.ndarray, words: np.ndarray
-) -> Iterator[tuple[int, int, int, int, int, int]]:
-    """Chains among the seed matches of many documents: ``doc``, ``other``, then begin and end in each.
+def chain_matches(doc: np.ndarray, other: np.ndarray, x: np.ndarray, y: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Chains among the seed matches of many documents, as rows: ``doc``, ``other``, then begin and end in each.
 
     ``words`` is the length of each seed.  Runs of ``MIN_WORDS`` are passages as
-    they are: those that overlap are joined, but not chained with others.
+    they are.  Where they overlap, only as many stay as cover the same words, and
+    chains within those words are left out, as they would find nothing more.
     """
     whole = words == MIN_WORDS
-    for chosen in (whole, ~whole):
-        if chosen.any():
-            yield from _chains(*(values[chosen] for values in (doc, other, x, y, words)))
-
-
-def _chains(doc: np.ndarray, other: np.ndarray, x: np.ndarray, y: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, int, int, int, int, int]]:
-    whole = words[0] == MIN_WORDS
-    order = np.lexsort((x, x - y, other, doc) if whole else (x, other, doc))
+    runs = _covering(_joined(*(values[whole] for values in (doc, other, x, y, words)), by_distance=True))
+    chains = _chains(_joined(*(values[~whole] for values in (doc, other, x, y, words))))
+    if len(runs) and len(chains):
+        # Documents one after the other on a single axis.
+        width = max(runs[:, 3].max(), chains[:, 3].max()) + 1
+        ids = np.unique(doc)
+        begin, end = (np.searchsorted(ids, runs[:, 0]) * width + runs[:, side] for side in (2, 3))
+        first = np.flatnonzero(np.append(True, begin[1:] > end[:-1]))
+        begin, end = begin[first], end[np.append(first[1:], len(end)) - 1]
+        base = np.searchsorted(ids, chains[:, 0]) * width
+        around = np.searchsorted(begin, base + chains[:, 2], side="right") - 1
+        chains = chains[(around < 0) | (base + chains[:, 3] > end[around])]
+    return np.concatenate([runs, chains])
+
+
+def _joined(
+    doc: np.ndarray, other: np.ndarray, x: np.ndarray, y: np.ndarray, words: np.ndarray, by_distance: bool = False
+) -> np.ndarray:
+    """Matches as rows like those of chains; neighbours at an equal distance in both documents are one match."""
+    if not len(doc):
+        return np.zeros((0, 6), dtype=np.int64)
+    order = np.lexsort((x, x - y, other, doc) if by_distance else (x, other, doc))
     doc, other, x, y, words = doc[order], other[order], x[order], y[order], words[order]
-    pair = np.append(True, (np.diff(doc) != 0) | (np.diff(other) != 0))
-    # Neighbouring seeds at an equal distance in both documents are one match.
-    first = np.flatnonzero(pair | np.append(True, (np.diff(x - y) != 0) | (np.diff(x) > MAX_GAP)))
-    size = np.maximum.reduceat(x + words, first) - x[first]
-    groups = np.append(np.flatnonzero(pair[first]), len(first))
-    doc, other, x, y = doc[first], other[first], x[first], y[first]
-    for begin, end in zip(groups, groups[1:]):
-        alone = whole or end - begin == 1
-        chains = [[k] for k in range(end - begin)] if alone else best_chains(x[begin:end], y[begin:end], size[begin:end])
-        for chain in chains:
-            a, b = begin + chain[0], begin + chain[-1]
-            yield doc[a], other[a], x[a], x[b] + size[b], y[a], y[b] + size[b]
+    apart = (np.diff(doc) != 0) | (np.diff(other) != 0) | (np.diff(x - y) != 0) | (np.diff(x) > MAX_GAP)
+    first = np.flatnonzero(np.append(True, apart))
+    end = np.maximum.reduceat(x + words, first)
+    return np.stack([doc[first], other[first], x[first], end, y[first], end - x[first] + y[first]], axis=1)
+
+
+def _covering(runs: np.ndarray) -> np.ndarray:
+    """The fewest runs that cover the same words of each document, in order."""
+    runs = runs[np.lexsort((runs[:, 1], -runs[:, 3], runs[:, 2], runs[:, 0]))]
+    kept, best, last, covered, reached = [], -1, None, 0, 0
+    for k, (doc, begin, end) in enumerate(runs[:, [0, 2, 3]].tolist()):
+        if doc != last or begin > covered:
+            if best >= 0:
+                kept.append(best)
+            best, covered = -1, reached
+            if doc != last or begin > covered:
+                last, covered, reached = doc, begin, begin
+        # Of the runs that go on from the words covered so far, the one that reaches furthest is next.
+        if end > reached:
+            best, reached = k, end
+    if best >= 0:
+        kept.append(best)
+    return runs[kept]
+
+
+def _chains(matches: np.ndarray) -> np.ndarray:
+    """Chains of ``MIN_CHAIN`` words or more among joined matches, which come sorted by their places."""
+    if not len(matches):
+        return matches
+    pair = np.append(True, (np.diff(matches[:, 0]) != 0) | (np.diff(matches[:, 1]) != 0))
+    # No chain goes over a gap that no match of the pair reaches across.
+    base = np.cumsum(pair) * (matches[:, 3].max() + MAX_GAP + 1)
+    reached = np.maximum.accumulate(base + matches[:, 3])
+    first = np.flatnonzero(np.append(True, (base + matches[:, 2])[1:] - reached[:-1] > MAX_GAP) | pair)
+    bounds = np.append(first, len(matches))
+    long = np.maximum.reduceat(matches[:, 3], first) - matches[first, 2] >= MIN_CHAIN
+    single = np.diff(bounds) == 1
+    found = [matches[first[long & single]]]
+    for begin, end in zip(first[long & ~single].tolist(), bounds[1:][long & ~single].tolist()):
+        part = matches[begin:end]
+        for chain in best_chains(part[:, 2], part[:, 4], part[:, 3] - part[:, 2]):
+            a, b = part[chain[0]], part[chain[-1]]
+            if b[3] - a[2] >= MIN_CHAIN:
+                found.append(np.array([[a[0], a[1], a[2], b[3], a[4], b[5]]]))
+    return np.concatenate(found)
 
 
 def _equal_runs(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -280,11 +385,11 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     short, long, chained = (WorkTable(spark, f"passage-{name}") for name in ("seeds", "runs", "chains"))
     first = short.replace(first_places(seed_table(documents)))
     release_finished(spark)
-    repeated = documents.sparkSession.sparkContext.broadcast(bitmap_of(first.select("seed")))
-    whole = seed_table(documents, repeated, whole=True)
-    first_runs = long.replace(first_places(whole))
+    repeated = spark.sparkContext.broadcast(bitmap_of(first.select("seed")))
+    first_runs = long.replace(first_places(seed_table(documents, repeated, whole=True)))
     release_finished(spark)
-    matches = seed_table(documents, repeated).join(first, "seed").unionByName(whole.join(first_runs, "seed")).where("doc_id != other")
+    runs = spark.sparkContext.broadcast(bitmap_of(first_runs.select("seed")))
+    matches = seed_table(documents, repeated, runs=runs).join(first.unionByName(first_runs), "seed").where("doc_id != other")
     by_document = matches.groupBy("doc_id").agg(F.collect_list(F.struct("other", "at", "other_at", "size")).alias("matches"))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -293,9 +398,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
             lists = batch.column("matches")
             doc = np.repeat(batch.column("doc_id").to_numpy(), lists.value_lengths().to_numpy())
             other, at, other_at, size = (c.to_numpy().astype(np.int64) for c in lists.flatten().flatten())
-            chains = [c for c in chain_matches(doc, other, at, other_at, size) if c[3] - c[2] >= MIN_CHAIN]
-            if chains:
-                yield pa.RecordBatch.from_arrays([pa.array(np.array(c, dtype=np.int64)) for c in zip(*chains)], names=names)
+            chains = chain_matches(doc, other, at, other_at, size)
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in chains.T.copy()], names=names)
 
     chains = chained.replace(by_document.mapInArrow(chain, "doc_id long, other long, begin long, end long, other_begin long, other_end long"))
     short.close()
