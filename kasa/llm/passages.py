@@ -42,7 +42,9 @@ MAX_GAP = 30
 GAP_COST = 0.1
 MARGIN = 40
 WORD_BYTES = 2
-BITMAP_BITS = 1 << 27
+# A bitmap has at least this many places for each value, as long as it stays within 2^30 places (128 MB).
+PLACES_PER_VALUE = 16
+MAX_BITMAP_BITS = 1 << 30
 PART_BITS = 1 << 15
 
 
@@ -83,6 +85,36 @@ def whole_runs(texts: Texts, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return h[near[at]], at[near[at]]
 
 
+def needed_runs(h: np.ndarray, at: np.ndarray, repeated: np.ndarray, following: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Of the runs of ``MIN_WORDS`` words in the bitmap ``repeated``, as many as cover the same words.
+
+    Where each run first stands right after the one before it, in one document,
+    both ends and every 25th between them do.  ``following`` holds such
+    neighbours; without it all runs stay.
+    """
+    known = _holds(repeated, h)
+    h, at = h[known], at[known]
+    if following is None or not len(h):
+        return h, at
+    begins = np.append(True, (np.diff(at) != 1) | ~_holds(following, _neighbours(h[:-1], h[1:])))
+    place = np.arange(len(h)) - np.flatnonzero(begins)[np.cumsum(begins) - 1]
+    needed = (place % LONG_SEED_WORDS == 0) | np.append(begins[1:], True)
+    return h[needed], at[needed]
+
+
+def _neighbours(h: np.ndarray, following: np.ndarray) -> np.ndarray:
+    return h ^ (following >> np.uint64(7))
+
+
+def following_runs(first: DataFrame) -> DataFrame:
+    """Hashes, as of ``_neighbours``, of runs that first stand one word apart in the same document."""
+    before = F.lag(F.struct("seed", "other_at")).over(Window.partitionBy("other").orderBy("other_at"))
+    return (
+        first.withColumn("before", before).where("before.other_at = other_at - 1")
+        .select(F.col("before.seed").bitwiseXOR(F.shiftrightunsigned("seed", 7)).alias("seed"))
+    )
+
+
 def _between(first: np.ndarray, last: np.ndarray, n: int) -> np.ndarray:
     """Which of ``n`` places lie in one of the ranges, their ends included."""
     change = np.bincount(np.maximum(first, 0), minlength=n + 1) - np.bincount(np.maximum(last + 1, 0), minlength=n + 1)
@@ -94,7 +126,7 @@ def seed_table(documents: DataFrame, repeated: Broadcast | None = None, whole: b
 
     These are the chosen runs of both lengths, only those in the bitmap
     ``repeated`` if it is given, or with ``whole`` the runs of ``whole_runs``.
-    With a bitmap ``runs`` both are given, the latter only if it holds them.
+    With the bitmaps ``runs`` both are given, the latter as ``needed_runs`` leaves them.
     """
     sizes = (MIN_WORDS,) if whole else (SEED_WORDS, LONG_SEED_WORDS, MIN_WORDS) if runs else (SEED_WORDS, LONG_SEED_WORDS)
 
@@ -103,9 +135,10 @@ def seed_table(documents: DataFrame, repeated: Broadcast | None = None, whole: b
             rows = Texts.of(batch.column("text"), lower=True)
             for size in sizes:
                 h, at = whole_runs(rows, repeated.value) if size == MIN_WORDS else seeds(rows, size)
-                expected = runs if size == MIN_WORDS else repeated
-                if expected:
-                    known = _holds(expected.value, h)
+                if size == MIN_WORDS and runs:
+                    h, at = needed_runs(h, at, *runs.value)
+                elif size != MIN_WORDS and repeated:
+                    known = _holds(repeated.value, h)
                     h, at = h[known], at[known]
                 row = np.searchsorted(rows.rows, at, side="right") - 1
                 columns = [
@@ -126,17 +159,18 @@ def first_places(found: DataFrame) -> DataFrame:
     )
 
 
-def bitmap_of(values: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size in which the place of every value (a hash, the only column) is set.
+def bitmap_of(values: DataFrame, count: int) -> np.ndarray:
+    """A bitmap in which the place of every value (a hash, the only column) is set; its size follows their ``count``.
 
     Others may share a place, so what it holds has to be checked afterwards.
     """
-    place = F.col(values.columns[0]).bitwiseAND(F.lit(BITMAP_BITS - 1)) + 1
+    size = min(max(1 << (PLACES_PER_VALUE * count).bit_length(), PART_BITS), MAX_BITMAP_BITS)
+    place = F.col(values.columns[0]).bitwiseAND(F.lit(size - 1)) + 1
     parts = (
         values.select(place.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).toLocalIterator()
     )
-    bits = np.zeros(BITMAP_BITS // 8, dtype=np.uint8)
+    bits = np.zeros(size // 8, dtype=np.uint8)
     for row in parts:
         # Parts are counted from 1.
         begin = (row["part"] - 1) * PART_BITS // 8
@@ -145,7 +179,7 @@ def bitmap_of(values: DataFrame) -> np.ndarray:
 
 
 def _holds(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes.view(np.int64) & (BITMAP_BITS - 1)
+    place = hashes.view(np.int64) & (len(bitmap) * 8 - 1)
     return (bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
@@ -385,10 +419,13 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     short, long, chained = (WorkTable(spark, f"passage-{name}") for name in ("seeds", "runs", "chains"))
     first = short.replace(first_places(seed_table(documents)))
     release_finished(spark)
-    repeated = spark.sparkContext.broadcast(bitmap_of(first.select("seed")))
+    repeated = spark.sparkContext.broadcast(bitmap_of(first.select("seed"), first.count()))
     first_runs = long.replace(first_places(seed_table(documents, repeated, whole=True)))
     release_finished(spark)
-    runs = spark.sparkContext.broadcast(bitmap_of(first_runs.select("seed")))
+    n_runs = first_runs.count()
+    # In a crowded bitmap most runs would seem to follow each other; then all of them are joined.
+    following = bitmap_of(following_runs(first_runs), n_runs) if n_runs * PLACES_PER_VALUE <= MAX_BITMAP_BITS else None
+    runs = spark.sparkContext.broadcast((bitmap_of(first_runs.select("seed"), n_runs), following))
     matches = seed_table(documents, repeated, runs=runs).join(first.unionByName(first_runs), "seed").where("doc_id != other")
     by_document = matches.groupBy("doc_id").agg(F.collect_list(F.struct("other", "at", "other_at", "size")).alias("matches"))
 
@@ -410,7 +447,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         start = F.greatest(F.col(begin) - MARGIN, F.lit(0))
         return F.substring("words", (start * WORD_BYTES + 1).cast("int"), ((F.col(end) + MARGIN - start) * WORD_BYTES).cast("int"))
 
-    codes = word_codes(documents, bitmap_of(chains.select(F.explode(F.array(F.xxhash64("doc_id"), F.xxhash64("other"))))))
+    ids = chains.select(F.explode(F.array(F.xxhash64("doc_id"), F.xxhash64("other"))))
+    codes = word_codes(documents, bitmap_of(ids, 2 * chains.count()))
     pairs = (
         chains.join(codes, "doc_id").withColumn("mine", part("begin", "end")).drop("words")
         .join(codes.withColumnRenamed("doc_id", "other"), "other").withColumn("theirs", part("other_begin", "other_end"))
