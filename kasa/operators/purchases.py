@@ -60,19 +60,23 @@ def outlooks(waited: DataFrame) -> DataFrame:
     blank = ends.select("Kind", F.explode(F.sequence(F.lit(0), "longest")).alias("Days"), F.lit(0).alias("left"), F.lit(0).alias("ended"))
     daily = counts.unionByName(blank).groupBy("Kind", "Days").agg(F.sum("left").alias("left"), F.sum("ended").alias("ended"))
     at_risk = F.sum("left").over(kind.orderBy(F.desc("Days")))
-    average = F.sum("ended").over(kind) / F.sum(F.when(F.col("Days") > 0, F.col("at_risk"))).over(kind)
-    chance = (F.col("ended") + STEADY * F.coalesce(F.col("average"), F.lit(0.0))) / (F.col("at_risk") + STEADY)
+    waited_days = F.sum(F.when(F.col("Days") > 0, F.col("at_risk"))).over(kind)
+    # The share of days without a purchase; 1 for a kind whose waits have all just begun.
+    average = F.coalesce(F.try_divide(waited_days - F.sum("ended").over(kind), waited_days), F.lit(1.0))
+    stays = (F.col("at_risk") - F.col("ended") + STEADY * F.col("average")) / (F.col("at_risk") + STEADY)
+    # Logarithms, since the curve of accounts that buy every day soon falls below the smallest double.
     # Nobody buys again on the day of the purchase itself.
-    stays = F.when(F.col("Days") == 0, 1.0).otherwise(1 - chance)
+    fall = F.when(F.col("Days") == 0, 0.0).when(stays > 0, F.log(stays)).otherwise(float("-inf"))
     curves = (
         daily.withColumn("at_risk", at_risk).withColumn("average", average)
-        .withColumn("survival", F.exp(F.sum(F.log(stays)).over(kind.orderBy("Days"))))
+        .withColumn("survival", F.sum(fall).over(kind.orderBy("Days")))
         .groupBy("Kind").agg(F.array_sort(F.collect_list(F.struct("Days", "survival")))["survival"].alias("curve"))
     )
-    waited_so_far = curves.select("Kind", "curve", F.posexplode("curve").alias("Days", "now"))
+    # No wait is still open where the curve has reached zero.
+    waited_so_far = curves.select("Kind", "curve", F.posexplode("curve").alias("Days", "now")).where(F.col("now") > float("-inf"))
     # The curve only falls, so the days still above one half are those before the median.
-    above = F.size(F.filter("curve", lambda later: later / F.col("now") > 0.5))
-    soon = F.try_element_at("curve", F.col("Days") + WITHIN_DAYS + 1) / F.col("now")
+    above = F.size(F.filter("curve", lambda later: F.exp(later - F.col("now")) > 0.5))
+    soon = F.exp(F.try_element_at("curve", F.col("Days") + WITHIN_DAYS + 1) - F.col("now"))
     return waited_so_far.where(F.col("Days") < F.size("curve") - WITHIN_DAYS).select(
         "Kind", "Days", (1 - soon).alias("Buys_Within_30d"),
         F.when(above < F.size("curve"), above - F.col("Days")).cast("double").alias("Median_Days"),

@@ -95,6 +95,19 @@ def test_purchase_outlooks_equal_plain_survival_curves(spark):
         assert row.Bought == any(0 < (date - as_of).days <= 30 for date in accounts[account])
 
 
+def test_outlooks_of_accounts_that_buy_daily_or_have_just_bought(spark):
+    as_of = START + datetime.timedelta(700)
+    back = {1: range(3, 300), 2: [700], 3: [0, 64], 4: range(0, 40)}
+    accounts = {a: [as_of - datetime.timedelta(n) for n in ago] for a, ago in back.items()}
+    rows = [(a, date) for a, dates in accounts.items() for date in dates]
+    days = purchases.purchase_days(spark.createDataFrame(rows, "CustomerID long, InvoiceDate date"))
+    found = {row.CustomerID: row for row in purchases.next_purchases(days, as_of, known=False).collect()}
+    expected = list(plain_outlooks(accounts, as_of))
+    assert len(found) == len(expected) == len(accounts)
+    for account, probability, median in expected:
+        assert found[account].Buys_Within_30d == pytest.approx(probability) and found[account].Median_Days == median
+
+
 def test_stock_plan_beats_repeating_last_week(spark, sf01):
     sales = clean_receipt_lines(read_receipt_lines(spark, sf01)).cache()
     rates, last = stock.product_rates(sales)
