@@ -138,13 +138,15 @@ def stop_first_load(spark: SparkSession, raw: DataFrame, table: str) -> bool:
 def reload_sales_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a sales load partway, start it again without clean-up, and return the table.
 
-    The first attempt is dealt over many tasks and cancelled when one of them has
-    completed.  The second replaces whatever the first left, so the table ends
-    exactly as after one uninterrupted load.
+    The first attempt is cancelled when one of its tasks has completed.  The
+    second replaces whatever the first left, so the table ends exactly as after
+    one uninterrupted load.
     """
     location = new_location(spark, "sales")
     raw = read_receipt_lines(spark, folder)
-    if not stop_first_load(spark, raw.repartition(STOPPED_LOAD_TASKS), location):
+    # Only lines that one task would read are dealt out first; others stop partway as they are.
+    first = raw if raw.rdd.getNumPartitions() > 1 else raw.repartition(STOPPED_LOAD_TASKS)
+    if not stop_first_load(spark, first, location):
         log.warning("the first load attempt ended before it could be stopped")
     load_sales(raw, location)
     return read_stored(spark, location)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kasa.operators.cleaning import clean_receipt_lines
+from kasa.plans import loading
 from kasa.plans.loading import load_sales, reload_sales_after_stop, stop_first_load
 from kasa.sources.storage import read_stored, replace_table
 from kasa.sources.tables import read_receipt_lines
@@ -75,3 +76,12 @@ def test_load_stopped_early_then_restarted_equals_one_load(spark, odd):
 def test_first_load_is_really_stopped(spark, sf001, scratch):
     raw = read_receipt_lines(spark, sf001).repartition(256)
     assert stop_first_load(spark, raw, str(scratch / "sales"))
+
+
+def test_a_stopped_load_does_not_shuffle_its_lines(spark, sf001, scratch, monkeypatch):
+    read_receipt_lines(spark, sf001).repartition(12).write.parquet(str(scratch / "receipt_lines.parquet"))
+    attempts = []
+    monkeypatch.setattr(loading, "stop_first_load", lambda spark, raw, table: attempts.append(raw) or stop_first_load(spark, raw, table))
+    stored = reload_sales_after_stop(spark, str(scratch))
+    assert stored.count() == clean_receipt_lines(read_receipt_lines(spark, sf001)).count()
+    assert "Exchange" not in attempts[0]._jdf.queryExecution().toString()
