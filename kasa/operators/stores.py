@@ -2,39 +2,65 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kasa.schema import MONEY_SUM
 
 
-def busy_spells(sales: DataFrame, minutes: int = 10) -> DataFrame:
+# Sales lines that one task puts in order, about.
+LINES_PER_TASK = 500_000
+
+
+def busy_spells(sales: DataFrame, minutes: int = 10, lines_per_task: int = LINES_PER_TASK) -> DataFrame:
     """Runs of a store's sales in which each comes at most ``minutes`` after the one before.
 
     Lines are put in order within each store and day, so a large store is spread
     over tasks; what crosses midnight is settled on one row per store and day.
+    There are more tasks for more lines, so none holds more of them in memory.
     Lines without a store are left out.
     """
     day = ["magaza", "day"]
     lines = sales.where(F.col("magaza").isNotNull()).select(
         "magaza", F.to_date("InvoiceDate").alias("day"), F.col("InvoiceDate").alias("at"), "InvoiceNo", "Revenue"
     )
+    tasks = max(1, math.ceil(lines.count() / lines_per_task))
     by_day, in_day = Window.partitionBy("magaza").orderBy("day"), Window.partitionBy(*day).orderBy("at")
-    ends = lines.groupBy(*day).agg(F.max("at").alias("end")).select(*day, F.lag("end").over(by_day).alias("day_before"))
-    previous = F.coalesce(F.lag("at").over(in_day), "day_before")
-    begins = previous.isNull() | (F.col("at") > previous + F.expr(f"INTERVAL '{minutes}' MINUTE"))
-    # Since starts only rise, the latest start so far is the start of a line's own spell.
-    started = lines.join(ends, day).withColumn("begin", F.when(begins, F.col("at"))).withColumn(
-        "begin", F.max("begin").over(in_day)
+    pause = F.expr(f"INTERVAL '{minutes}' MINUTE")
+    previous = F.lag("at").over(in_day)
+    # Since starts only rise, the latest start so far is the start of a line's own part of the day.
+    parts = (
+        lines.repartition(tasks, *day)
+        .withColumn("begin", F.when(previous.isNull() | (F.col("at") > previous + pause), F.col("at")))
+        .withColumn("begin", F.max("begin").over(in_day))
     )
-    running = started.groupBy(*day).agg(F.max("begin").alias("begin")).select(
-        *day, F.max("begin").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("running")
+    days = parts.groupBy(*day).agg(F.min("at").alias("first"), F.max("begin").alias("latest"), F.max("at").alias("end"))
+    days = days.withColumn("continues", F.coalesce(F.col("first") <= F.lag("end").over(by_day) + pause, F.lit(False)))
+    # The last spell that began by the end of each day; a day of one part that continues begins none.
+    began = F.when(~F.col("continues") | (F.col("latest") > F.col("first")), F.col("latest"))
+    days = days.withColumn("began", began).select(
+        *day, "first", "latest", "continues", F.lead("continues", 1, False).over(by_day).alias("goes_on"),
+        F.max("began").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("running"),
     )
+    continued = F.coalesce(F.col("continues") & (F.col("begin") == F.col("first")), F.lit(False))
+    crosses = continued | F.coalesce(F.col("goes_on") & (F.col("begin") == F.col("latest")), F.lit(False))
+    receipts = parts.groupBy(*day, "begin", "InvoiceNo").agg(
+        F.max("at").alias("end"), F.count(F.lit(1)).alias("lines"), F.sum("Revenue").cast(MONEY_SUM).alias("revenue")
+    )
+    # Within a day each receipt of a spell is one row; only those of spells that cross midnight can come again.
     return (
-        started.join(running, day).groupBy("magaza", F.coalesce("begin", "running").alias("Spell_Start"))
+        receipts.join(days.where("continues OR goes_on"), day, "left")
+        .groupBy(*day, F.when(continued, F.col("running")).otherwise(F.col("begin")).alias("Spell_Start"), F.when(crosses, F.col("InvoiceNo")).alias("shared"))
+        .agg(
+            F.max("end").alias("end"), F.sum("lines").alias("lines"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+            F.count(F.when(~crosses, F.col("InvoiceNo"))).alias("receipts"),
+        )
+        .groupBy("magaza", "Spell_Start")
         .agg(
-            F.max("at").alias("Spell_End"), F.count(F.lit(1)).alias("LineCount"),
-            F.count_distinct("InvoiceNo").alias("InvoiceCount"), F.sum("Revenue").cast(MONEY_SUM).alias("TotalRevenue"),
+            F.max("end").alias("Spell_End"), F.sum("lines").alias("LineCount"),
+            (F.sum("receipts") + F.count_distinct("shared")).alias("InvoiceCount"), F.sum("revenue").cast(MONEY_SUM).alias("TotalRevenue"),
         )
     )
 

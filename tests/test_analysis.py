@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import datetime
 import itertools
 import math
 import random
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kasa.operators.categories import name_groups, revenue_breaks, segments
 from kasa.operators.dashboard import SalesDashboard
+from kasa.operators.stores import busy_spells
 from kasa.schema import SALES_SCHEMA
 from kasa.sources.tables import read_receipt_lines, read_sales_archive
 from kasa.streaming import receipts, refunds
@@ -49,6 +51,23 @@ def test_refund_stream_goes_on_after_a_restart(spark, sf001, data_root, scratch)
     assert expected and canonical(refunds.checked_refunds(spark, table).collect()) == canonical(expected)
 
 
+def test_busy_spells_run_past_midnight_over_any_number_of_tasks(spark):
+    start = datetime.datetime(2024, 1, 1, 22)
+    # Store A sells every ten minutes for two days and a half, one receipt twice an hour; B stops before midnight.
+    rows = [("A", start + datetime.timedelta(minutes=10 * i), f"A{i // 3 % 60}", 1) for i in range(360)]
+    rows += [("B", start + datetime.timedelta(minutes=m), None if m == 5 else f"B{m}", 2) for m in (0, 5, 109, 120, 130)]
+    sales = spark.createDataFrame(rows, "magaza string, InvoiceDate timestamp_ntz, InvoiceNo string, Revenue int")
+    expected = [("A", 0, 3590, 360, 60, 360), ("B", 0, 5, 2, 1, 4), ("B", 109, 109, 1, 1, 2), ("B", 120, 130, 2, 2, 4)]
+    minute = datetime.timedelta(minutes=1)
+    for lines_per_task in (50, 1000):
+        spells = busy_spells(sales, lines_per_task=lines_per_task)
+        found = sorted((r[0], (r[1] - start) // minute, (r[2] - start) // minute, r[3], r[4], int(r[5])) for r in spells.collect())
+        assert found == expected
+    # Eight tasks put 365 lines in order, whatever the session's number of shuffle partitions.
+    assert "hashpartitioning(magaza" in (plan := busy_spells(sales, lines_per_task=50)._jdf.queryExecution().toString())
+    assert ", 8), REPARTITION_BY_NUM" in plan
+
+
 def plain(name):
     letters = "".join(c for c in unicodedata.normalize("NFD", name) if not unicodedata.combining(c))
     return letters.lower().replace("ı", "i").strip()
