@@ -20,6 +20,10 @@ from kasa.streaming import receipts, refunds
 from kasa.streaming.forecast import FORECAST_SCHEMA, refresh_forecasts
 from kasa.streaming.workbooks import ingest_workbook_stream, landing_file_stream
 
+# Bytes of files that a refund check takes in of each table at a time.
+PORTION = 64 << 20
+
+
 def _arriving(spark: SparkSession, folder: str, table: str) -> tuple[str, str]:
     """Folder and file name pattern under which a stream finds a table's files.
 
@@ -31,8 +35,8 @@ def _arriving(spark: SparkSession, folder: str, table: str) -> tuple[str, str]:
     return (folder, f"{table}.parquet") if alone else (path, "*.parquet")
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return receipts.receipt_line_stream(spark, *_arriving(spark, folder, "receipt_lines"))
+def _lines(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
+    return receipts.receipt_line_stream(spark, *_arriving(spark, folder, "receipt_lines"), max_bytes_per_trigger=max_bytes)
 
 
 def stream_clean_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,11 +83,15 @@ def stream_gender_invoices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_refund_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Refunds that exceed what their receipt sold of the product, from both tables as streams."""
+    """Refunds that exceed what their receipt sold of the product, from both tables as streams.
+
+    Files are taken in by the portion, so that the memory of a task does not grow with what has arrived.
+    """
     run = new_location(spark, "streaming_refunds")
     path, names = _arriving(spark, folder, "return_slips")
-    slips = spark.readStream.schema(refunds.SLIP_SCHEMA).option("pathGlobFilter", names).parquet(path)
-    totals = refunds.refund_totals(_lines(spark, folder), slips)
+    reader = spark.readStream.schema(refunds.SLIP_SCHEMA).option("pathGlobFilter", names)
+    slips = reader.option("maxBytesPerTrigger", str(PORTION)).parquet(path)
+    totals = refunds.refund_totals(_lines(spark, folder, PORTION), slips)
     receipts.run_to_end(lambda: refunds.check_refunds(totals, f"{run}/refunds", f"{run}/checkpoint"))
     return refunds.checked_refunds(spark, f"{run}/refunds")
 

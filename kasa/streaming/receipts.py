@@ -18,13 +18,19 @@ def receipt_line_stream(
     folder: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Raw receipt lines from Parquet files arriving in ``folder`` (optionally only names matching ``file_glob``)."""
+    """Raw receipt lines from Parquet files arriving in ``folder`` (optionally only names matching ``file_glob``).
+
+    At most so many files, or bytes of files, are taken in at a time; the rest follow in later micro-batches.
+    """
     reader = spark.readStream.schema(RAW_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(folder)
 
 

@@ -8,7 +8,7 @@ from kasa.operators.series import daily_revenue
 from kasa.schema import RAW_SCHEMA
 from kasa.sources.storage import read_stored
 from kasa.sources.tables import read_receipt_lines, read_workbook_files
-from kasa.streaming import jobs, receipts
+from kasa.streaming import jobs, receipts, refunds
 from kasa.streaming.forecast import FORECAST_SCHEMA, refresh_forecasts
 from kasa.streaming.workbooks import ingest_workbook_stream, landing_file_stream
 from tests.helpers import canonical
@@ -120,3 +120,13 @@ def test_streams_read_a_file_and_a_folder_of_parts_alike(spark, sf001, scratch):
 def test_streamed_ingest_of_an_empty_listing_gives_no_rows(spark, sf001, scratch):
     read_workbook_files(spark, sf001).where("path like '%.csv'").write.parquet(str(scratch / "workbooks.parquet"))
     assert jobs.stream_workbook_ingest(spark, str(scratch)).count() == 0
+
+
+def test_refund_check_takes_tables_in_by_the_portion(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "PORTION", 1)
+    for table in ("receipt_lines", "return_slips"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").repartition(3).write.parquet(str(scratch / f"{table}.parquet"))
+    checked = jobs.stream_refund_check(spark, str(scratch))
+    assert len({file.split("batch_id=")[1].split("/")[0] for file in checked.inputFiles()}) >= 3
+    slips = spark.read.parquet(f"{sf001}/return_slips.parquet")
+    assert canonical(checked.collect()) == canonical(refunds.refund_totals(read_receipt_lines(spark, sf001), slips).collect())
