@@ -7,6 +7,9 @@ merged, so exact counts of any total come from them and no sales line is read tw
 
 from __future__ import annotations
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +18,10 @@ from kasa.schema import MONEY_SUM
 GROUPS = ["Month", "Gender", "Category"]
 # Spark's bitmaps hold so many numbers; blocks are filled to about half, so that none overflows.
 BLOCK = 1 << 15
+# Sales lines that one task puts in order, about.
+LINES_PER_TASK = 500_000
+# Bitmaps that one task merges into totals, about.
+CELLS_PER_TASK = 4_000
 NUMBERS = "InvoiceNo string, block bigint, position bigint"
 CELLS = "Month date, Gender string, Category string, block bigint, receipts binary, units bigint, revenue decimal(28,2), delivery string"
 
@@ -36,13 +43,16 @@ class SalesDashboard:
         lines = sales.select(month, "Gender", "Category", "InvoiceNo", "Quantity", "Revenue")
         self._number_receipts(lines)
         numbers = self._spark.read.schema(NUMBERS).parquet(self._receipts)
-        # Lines are summed per receipt first, which also spares the join a hot receipt.
-        summed = lines.groupBy(*GROUPS, "InvoiceNo").agg(F.sum("Quantity").alias("units"), F.sum("Revenue").cast(MONEY_SUM).alias("revenue"))
-        cells = (
-            summed.join(numbers, "InvoiceNo", "left").groupBy(*GROUPS, "block")
-            .agg(F.bitmap_construct_agg("position").alias("receipts"), F.sum("units").alias("units"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
-            .withColumn("delivery", F.lit(delivery))
+        tasks = max(math.ceil(lines.count() / LINES_PER_TASK), int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        sums = [F.sum("Quantity").alias("units"), F.sum("Revenue").cast(MONEY_SUM).alias("revenue")]
+        # Lines move to the cell they belong to before bitmaps are made: those are far larger than the lines of a thin cell.
+        named = (
+            lines.where(F.col("InvoiceNo").isNotNull()).repartition(tasks, "InvoiceNo").join(numbers, "InvoiceNo")
+            .select(*GROUPS, "block", "position", "Quantity", "Revenue").repartition(tasks, *GROUPS, "block")
+            .groupBy(*GROUPS, "block").agg(F.bitmap_construct_agg("position").alias("receipts"), *sums)
         )
+        unnamed = lines.where(F.col("InvoiceNo").isNull()).groupBy(*GROUPS).agg(*sums)
+        cells = named.unionByName(unnamed, allowMissingColumns=True).withColumn("delivery", F.lit(delivery))
         cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery").parquet(self._cells)
 
     def _number_receipts(self, lines: DataFrame) -> None:
@@ -67,12 +77,20 @@ class SalesDashboard:
     def table(self) -> DataFrame:
         """Every combination of month, gender and category, and every total over any of them."""
         cells = self._spark.read.schema(CELLS).parquet(self._cells)
-        sets = [[g for i, g in enumerate(GROUPS) if chosen >> i & 1] for chosen in range(1 << len(GROUPS))]
-        flags = [F.grouping(g).cast("boolean").alias(f"All_{name}") for g, name in zip(GROUPS, ("Months", "Genders", "Categories"))]
-        merged = cells.groupingSets([[*map(F.col, s), F.col("block")] for s in sets], *GROUPS, "block").agg(
-            *flags, F.bitmap_count(F.bitmap_or_agg("receipts")).alias("receipts"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
+        # Each total of a block is then complete in one task, which holds few enough bitmaps to sort them in memory.
+        cells = cells.repartition(max(1, math.ceil(cells.count() / CELLS_PER_TASK)), "block")
+        flags = ["All_Months", "All_Genders", "All_Categories"]
+        # Unlike a cube, this leaves the cells where they are; only counts move on.
+        every = F.explode(F.array(*(F.array(*map(F.lit, total)) for total in itertools.product((False, True), repeat=len(GROUPS)))))
+        totals = cells.withColumn("total", every).select(
+            *(F.col("total")[i].alias(flag) for i, flag in enumerate(flags)),
+            *(F.when(~F.col("total")[i], F.col(group)).alias(group) for i, group in enumerate(GROUPS)),
+            "block", "receipts", "units", "revenue",
+        )
+        merged = totals.groupBy(*flags, *GROUPS, "block").agg(
+            F.bitmap_count(F.bitmap_or_agg("receipts")).alias("receipts"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
         )
-        keys = ["All_Months", "All_Genders", "All_Categories", *GROUPS]
+        keys = [*flags, *GROUPS]
         return merged.groupBy(*keys).agg(
             F.sum("revenue").cast(MONEY_SUM).alias("TotalRevenue"),
             F.sum("units").cast("bigint").alias("TotalQuantity"),

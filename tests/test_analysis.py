@@ -31,6 +31,25 @@ def test_deliveries_count_once_in_any_order(spark, sf001, scratch):
     assert canonical(parts.table().collect()) == canonical(whole.table().collect())
 
 
+def test_bitmaps_are_not_shuffled_while_a_delivery_is_taken_in(spark, scratch, monkeypatch):
+    rows = [(n % 7 + 1, None if n % 9 == 0 else f"R{n // 3}", f"C{n % 4}") for n in range(90)]
+    sales = spark.createDataFrame(rows, "month int, InvoiceNo string, Category string").select(
+        F.make_date(F.lit(2024), "month", F.lit(5)).alias("InvoiceDate"), F.lit(None).cast("string").alias("Gender"),
+        "Category", "InvoiceNo", F.lit(2).cast("bigint").alias("Quantity"), F.lit(3).cast("decimal(18,2)").alias("Revenue"),
+    )
+    written = []
+    monkeypatch.setattr(type(sales), "write", property(lambda df, write=type(sales).write.fget: written.append(df) or write(df)))
+    dashboard = SalesDashboard(spark, str(scratch / "board"))
+    dashboard.take_in(sales, "all")
+    # Only sums of lines without a receipt are partly made before they move.
+    plan = written[-1]._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
+    assert "partial_bitmap_construct_agg" in plan
+    below = plan[plan.index("partial_bitmap_construct_agg"):]
+    assert "REPARTITION_BY_NUM" in below.split("Join")[0]
+    whole = dashboard.table().where("All_Months AND All_Genders AND All_Categories").first()
+    assert (whole.TotalQuantity, int(whole.TotalRevenue), whole.InvoiceCount) == (180, 270, 30)
+
+
 def test_an_empty_delivery_adds_nothing(spark, scratch):
     dashboard = SalesDashboard(spark, str(scratch / "empty"))
     dashboard.take_in(spark.createDataFrame([], SALES_SCHEMA), "none")
