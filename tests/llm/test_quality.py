@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -53,12 +55,56 @@ def test_signs_stay_odd_however_common_they_are(documents):
     assert all(r.log_perplexity <= r.upper for r in judged if r.doc_id % 3)
 
 
-def test_model_probabilities_sum_to_one():
+def test_model_probabilities_sum_to_one(spark):
     pick = np.random.default_rng(0)
-    grams = np.unique(pick.integers(0, perplexity.KEYS, 5000))
-    model = perplexity.GramModel.from_counts(grams, pick.integers(1, 9, len(grams)))
-    for context in (int(grams[0]) // 32, 5):
-        assert abs((10 ** model.log10(np.arange(32) + context * 32)).sum() - 1) < 1e-6
+    contexts = pick.integers(-(2**63), 2**63, 500) >> 16 << 16
+    grams = np.unique(contexts[pick.integers(0, 500, 5000)] | pick.integers(0, perplexity.SYMBOLS, 5000))
+    asked = [int(grams[0]) >> 16 << 16, 5 << 16]
+    every = np.concatenate([grams, *(context + np.arange(perplexity.SYMBOLS) for context in asked)])
+    keys = np.unique(every)
+    n = np.where(np.isin(keys, grams), pick.integers(1, 9, len(keys)), 0)
+    found = perplexity.log_probabilities(spark.createDataFrame(pa.table({"gram": keys, "n": n}))).toArrow()
+    log_prob = dict(zip(found.column("gram").to_pylist(), found.column("log_prob").to_pylist()))
+    for context in asked:
+        assert abs(sum(10 ** log_prob[context + symbol] for symbol in range(perplexity.SYMBOLS)) - 1) < 1e-6
+
+
+def _perplexities(learned: list[str], texts: list[str]) -> list[float | None]:
+    """Log10 perplexity under a modified Kneser-Ney model of order four, by plain counting."""
+    runs = lambda text: [text[i : i + 4] for i in range(len(text) - 3)]
+    counts = {4: Counter(run for text in learned for run in runs(text))}
+    for order in (3, 2, 1):
+        counts[order] = Counter(run[1:] for run in counts[order + 1])
+    discounts = {}
+    for order, seen in counts.items():
+        n = [max(1, list(seen.values()).count(k)) for k in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        discounts[order] = [0, *(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3))]
+
+    @cache
+    def probability(run: str) -> float:
+        if not run:
+            return 1 / 65536
+        seen, discount = counts[len(run)], discounts[len(run)]
+        after = [n for other, n in seen.items() if other[:-1] == run[:-1]]
+        if not after:
+            return probability(run[1:])
+        left = sum(discount[min(n, 3)] for n in after)
+        return (seen[run] - discount[min(seen[run], 3)] + left * probability(run[1:])) / sum(after)
+
+    return [-sum(math.log10(probability(run)) for run in runs(text)) / len(runs(text)) if runs(text) else None for text in texts]
+
+
+@pytest.mark.parametrize("held", [0, 40, 1 << 20])
+def test_every_character_counts_as_itself(documents, monkeypatch, held):
+    # However few runs the workers hold, the rest must count the same.
+    monkeypatch.setattr(perplexity, "FREQUENT_RUNS", held)
+    # \uffee and \u4e2d: halfwidth and Chinese characters; capitals, digits and the Cyrillic letters stay apart.
+    plain = ["the stone bridge", "THE STONE BRIDGE", "the Stone bridge 1789", "the stone bridge 2024", "река и мост", "рука и мост", "\uffee\uffee\u4e2d\uffee\uffee", "abc", ""]
+    signs = "the | $$$ stOne | 17 %%% мост"
+    texts = [*plain, signs]
+    found = {r.doc_id: r.log_perplexity for r in perplexity.judge_texts(documents(list(enumerate(texts)))).collect()}
+    assert [found[i] for i in range(len(texts))] == [x if x is None else pytest.approx(x) for x in _perplexities(plain, texts)]
 
 
 def test_classifier_learns_from_votes(mixed_quality):
